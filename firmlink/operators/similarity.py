@@ -92,20 +92,17 @@ def _ranked_tokens(values: DataFrame, q: int, universe: DataFrame | None = None)
         grams = df.select(
             "value",
             F.length("value").alias("vlen"),
-            F.expr(
-                f"transform(sequence(1, length({padded}) - {q - 1}), i -> substring({padded}, i, {q}))"
-            ).alias("grams"),
+            F.posexplode(
+                F.expr(f"transform(sequence(1, length({padded}) - {q - 1}), i -> substring({padded}, i, {q}))")
+            ).alias("pos", "gram"),
         )
         # Number repeated grams so that the token multiset becomes a set.
-        numbered = grams.select(
+        occurrence = Window.partitionBy("value", "gram").orderBy("pos")
+        return grams.select(
             "value",
             "vlen",
-            F.expr(
-                "transform(grams, (g, i) -> concat(g, '\\u0003', "
-                "cast(size(filter(slice(grams, 1, i + 1), x -> x = g)) as string)))"
-            ).alias("tokens"),
+            F.concat("gram", F.lit("\u0003"), F.row_number().over(occurrence).cast("string")).alias("token"),
         )
-        return numbered.select("value", "vlen", F.explode("tokens").alias("token"))
 
     base = universe if universe is not None else values
     freq = tokens(base).groupBy("token").agg(F.count(F.lit(1)).alias("freq"))
