@@ -189,13 +189,34 @@ def _score(spec: MatchSpec) -> Column:
     )
 
 
+# Name-bound bands: right keys keep one prefix per band their address takes part in.
+NAME_BOUND_BANDS = (0.80, 0.85, 0.90, 0.95)
+
+
+def _band_edges(floor: float) -> list[float]:
+    """Ascending band lower edges, starting at ``floor``."""
+    return [floor] + [e for e in NAME_BOUND_BANDS if e > floor + _EPS]
+
+
+def _band_index(s: Column, edges: list[float]) -> Column:
+    """Index of the largest edge not above ``s``."""
+    out = F.lit(0)
+    for i, e in enumerate(edges[1:], start=1):
+        out = F.when(s >= F.lit(e), F.lit(i)).otherwise(out)
+    return out
+
+
 def _name_pairs_in_address_blocks(lk: DataFrame, rk: DataFrame, spec: MatchSpec, self_join: bool) -> DataFrame:
     """Key pairs found by blocking on compatible addresses, then on name tokens.
 
     An address pair with ratio a leaves the names a bound
     s(a) = (cutoff - address_weight*a)/name_weight, so the name prefix of each
-    left key depends on the address pair it is probed under. Right keys keep the
-    prefix of the loosest bound, which every pair's own bound exceeds.
+    left key depends on the address pair it is probed under. Address pairs are
+    grouped into bands of that bound; a right key keeps, per band its address
+    takes part in, the prefix of the band's lowest bound, which never exceeds
+    the bound of any pair in the band. Identical addresses (a = 1) form the
+    loosest band and the probe stays inside one address, so most of the work
+    is blocked by address.
     """
     addr = ratio_pairs(
         lk.select(F.col("l_addr").alias("value")),
@@ -218,21 +239,26 @@ def _name_pairs_in_address_blocks(lk: DataFrame, rk: DataFrame, spec: MatchSpec,
     probes = probes.withColumn("q", q_of_pair if len(qs) == 2 else F.lit(2))
     cands = []
     for q in qs:
+        edges = _band_edges(max(loosest, 2.0 / 3.0) if q == 2 else loosest)
+        band_floor = F.element_at(F.array(*[F.lit(e) for e in edges]), F.col("band") + 1)
         toks = _ranked_tokens(names_l, q, universe)
         rtoks = toks if self_join else _ranked_tokens(names_r, q, universe)
-        s_right = F.lit(max(loosest, 2.0 / 3.0) if q == 2 else loosest)
+        q_probes = probes.where(F.col("q") == q).withColumn("band", _band_index(F.col("s_name"), edges))
         left = (
-            probes.where(F.col("q") == q)
-            .join(toks.withColumnRenamed("value", "l_name"), "l_name")
+            q_probes.join(toks.withColumnRenamed("value", "l_name"), "l_name")
             .where(F.col("rank") <= _prefix_len(F.col("vlen"), F.col("s_name"), q))
-            .select("l_name", "l_addr", "r_addr", "address_ratio", "s_name", F.col("vlen").alias("l_len"), "token")
+            .select(
+                "l_name", "l_addr", "r_addr", "band", "address_ratio", "s_name", F.col("vlen").alias("l_len"), "token"
+            )
         )
+        bands = q_probes.select("r_addr", "band").distinct()
         right = (
-            rk.join(rtoks.withColumnRenamed("value", "r_name"), "r_name")
-            .where(F.col("rank") <= _prefix_len(F.col("vlen"), s_right, q))
-            .select("r_name", "r_addr", F.col("vlen").alias("r_len"), "token")
+            rk.join(bands, "r_addr")
+            .join(rtoks.withColumnRenamed("value", "r_name"), "r_name")
+            .where(F.col("rank") <= _prefix_len(F.col("vlen"), band_floor, q))
+            .select("r_name", "r_addr", "band", F.col("vlen").alias("r_len"), "token")
         )
-        cands.append(left.join(right, ["r_addr", "token"]).drop("token"))
+        cands.append(left.join(right, ["r_addr", "band", "token"]).drop("token", "band"))
     cand = cands[0] if len(cands) == 1 else cands[0].unionByName(cands[1])
     if self_join:
         cand = cand.where((F.col("l_addr") < F.col("r_addr")) | (F.col("l_name") <= F.col("r_name")))
