@@ -365,3 +365,60 @@ def change_batch_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     from firmlink.operators.registry import refused_batches
 
     return refused_batches(read_table(spark, tables_dir, "registry_changes"))
+
+
+FINANCIAL_NODE_OFFSET = 1 << 62
+
+
+def record_clusters(sup: DataFrame, fin: DataFrame, spec: MatchSpec = MatchSpec()) -> DataFrame:
+    """Every record of both feeds with the connected component of above-threshold matches it falls in.
+
+    Edges are financial-supply and supply-supply matches. The graph is built on
+    distinct match keys: records sharing a key have the same matches, and
+    supply records sharing a key match each other, so one node stands for them
+    all. A supply key's node id is its smallest rec_pos; a financial key's is
+    2^62 plus its smallest rec_pos. The smallest node of a component is thus
+    its smallest supply rec_pos. A financial key without edges is no node:
+    each of its records is a cluster of one.
+    """
+    if spec.cutoff >= 1.0:
+        raise ValueError("records with equal keys must link to each other: use a threshold below 1")
+    sk, fk = supply_keys(sup), financial_keys(fin)
+    s_node = sk.groupBy("name_key", "addr_key").agg(F.min("pos").alias("node"))
+    f_node = fk.groupBy("name_key", "addr_key").agg((F.min("pos") + F.lit(FINANCIAL_NODE_OFFSET)).alias("node"))
+
+    def node_of(keys: DataFrame, prefix: str, out: str) -> DataFrame:
+        return keys.select(
+            F.col("name_key").alias(f"{prefix}_name"), F.col("addr_key").alias(f"{prefix}_addr"), F.col("node").alias(out)
+        )
+
+    from firmlink.operators.similarity import key_pairs
+
+    fs = key_pairs(fk, sk, spec).join(node_of(f_node, "l", "src"), ["l_name", "l_addr"]).join(
+        node_of(s_node, "r", "dst"), ["r_name", "r_addr"]
+    )
+    ss = key_pairs(sk, sk, spec, self_join=True).join(node_of(s_node, "l", "src"), ["l_name", "l_addr"]).join(
+        node_of(s_node, "r", "dst"), ["r_name", "r_addr"]
+    )
+    from firmlink.operators.components import connected_components
+
+    comp = connected_components(fs.select("src", "dst").unionByName(ss.select("src", "dst")))
+    s_rows = sk.join(s_node, ["name_key", "addr_key"]).join(comp, "node", "left").select(
+        F.lit("s1").alias("source"), F.col("pos").alias("rec_pos"), F.coalesce("component", "node").alias("cluster_id")
+    )
+    f_rows = fk.join(f_node, ["name_key", "addr_key"]).join(comp, "node", "left").select(
+        F.lit("s2").alias("source"),
+        F.col("pos").alias("rec_pos"),
+        F.coalesce("component", F.col("pos") + F.lit(FINANCIAL_NODE_OFFSET)).alias("cluster_id"),
+    )
+    rows = s_rows.unionByName(f_rows)
+    sizes = rows.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return rows.join(sizes, "cluster_id").select(
+        "source", F.col("rec_pos").cast("long"), F.col("cluster_id").cast("long"), F.col("cluster_size").cast("long")
+    )
+
+
+def entity_clusters(spark: SparkSession, tables_dir: str, threshold: float = LINK_THRESHOLD) -> DataFrame:
+    """Records of both feeds grouped into clusters connected by above-threshold matches."""
+    sup, fin = feeds(spark, tables_dir)
+    return record_clusters(sup, fin, MatchSpec(threshold=threshold))
