@@ -4,8 +4,8 @@ The alternating large-star / small-star algorithm of Kiveris et al. (2014)
 rewrites the edge set until every component is a star around its smallest
 node, in O(log^2 n) rounds. Each round is two aggregations and two joins, so a
 node of huge degree is one partially aggregated group, never a list in one
-task. Every round's edges are checkpointed to the session's checkpoint folder,
-which cuts the lineage and lets a lost executor recompute from the last round.
+task. Every round's edges are written as Parquet under the session's checkpoint
+folder, which cuts the lineage and lets a lost executor recompute from the last round.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlink.session import ensure_checkpoint_dir
+from firmlink.session import materialize
 
 
 def _canonical(edges: DataFrame, a: str, b: str) -> DataFrame:
@@ -54,13 +54,11 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     Node ids are longs. Self loops are allowed and make a node appear as its
     own component when it has no other edge.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    given = edges.select(F.col(src).cast("long").alias("a"), F.col(dst).cast("long").alias("b")).checkpoint(eager=True)
+    given = materialize(edges.select(F.col(src).cast("long").alias("a"), F.col(dst).cast("long").alias("b")), "edges")
     nodes = given.select(F.col("a").alias("node")).unionByName(given.select(F.col("b").alias("node"))).distinct()
-    e = _canonical(given, "a", "b").checkpoint(eager=True)
+    e = materialize(_canonical(given, "a", "b"), "components")
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint(eager=True)
+        nxt = materialize(_small_star(_large_star(e)), "components")
         same = nxt.count() == e.count() and nxt.join(e, ["hi", "lo"], "left_anti").limit(1).count() == 0
         e = nxt
         if same:

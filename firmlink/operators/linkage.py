@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from firmlink.operators.ordering import dense_positions
 from firmlink.operators.similarity import MatchSpec, best_matches, match_keys
+from firmlink.session import materialize
 
 SUPPLY_NAME = "corporate_name_S1"
 FINANCIAL_NAME = "corporate_name_S2"
@@ -99,13 +100,20 @@ def link(
     spec: MatchSpec = MatchSpec(),
     order_col: str = "rec_pos",
 ) -> Linkage:
-    """Link two feeds; ``order_col`` is their (unique, integral) feed order."""
+    """Link two feeds; ``order_col`` is their (unique, integral) feed order.
+
+    The best matches and the ids are written once under the session's
+    checkpoint folder: every later use (harmonization, reports) reads them instead of
+    repeating the similarity join, and a lost executor recomputes nothing
+    before them.
+    """
     sup_ids = supply_ids(supply, order_col)
     n = supply.count()
-    best = best_supply_match(supply, financial, spec, order_col)
+    best = materialize(best_supply_match(supply, financial, spec, order_col), "best-matches")
     ids = assign_ids(
         financial.select(F.col(order_col).cast("long").alias("financial_pos")), best, sup_ids, n
     )
+    ids = materialize(ids, "entity-ids")
     return Linkage(supply_ids=sup_ids, best=best, entity_ids=ids, supply_rows=n)
 
 

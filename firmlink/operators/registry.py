@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from firmlink.functions import clean_name
 from firmlink.operators.harmonize import REGISTRY_COLUMNS, REGISTRY_SCHEMA, registry_select
+from firmlink.session import materialize
 
 BUCKETS = 10
 KEY = "corporate_id"
@@ -152,3 +153,52 @@ def replay_changes(target: DataFrame, changes: DataFrame, batch_col: str = "batc
     latest = accepted.groupBy(key).agg(F.max_by(F.struct(*fields), F.col(batch_col)).alias("r"))
     batch_rows = latest.select(key, *[F.col(f"r.{c}").alias(c) for c in fields])
     return merged(target, batch_rows, key)
+
+
+STABLE_KEY = "company_key"
+
+
+def company_key(name: Column, address: Column) -> Column:
+    """A content-derived company key: SHA-256 of the cleaned name and simplified address.
+
+    Records that are the same company by cleaned name and simplified address
+    share it whatever their position in a feed, so it does not drift when a
+    feed is reordered or re-run.
+    """
+    from firmlink.functions import simplify_address
+
+    return F.sha2(F.concat_ws("\u0001", clean_name(name), simplify_address(address)), 256)
+
+
+def upsert_on_stable_key(target: DataFrame, batch: DataFrame, key: str = STABLE_KEY) -> DataFrame:
+    """Merge ``batch`` into ``target`` on the company key; returns the registry with a key column.
+
+    Within the batch, the row with the lowest corporate_id stands for each key.
+    A key already in the target keeps the target's smallest id for it, and its
+    row is replaced whole (every target row of that key gives way to the one
+    batch row). A new key gets a new id after the largest target id, in batch
+    id order. Target rows of keys absent from the batch are kept.
+    """
+    fields = [c for c in REGISTRY_COLUMNS if c != KEY]
+    t = registry_select(target).withColumn(key, company_key(F.col("corporate_name"), F.col("address")))
+    b = registry_select(batch).withColumn(key, company_key(F.col("corporate_name"), F.col("address")))
+    chosen = materialize(
+        b.groupBy(key).agg(F.min_by(F.struct(*fields), F.col(KEY)).alias("r"), F.min(KEY).alias("batch_id")),
+        "stable-upsert-batch",
+    )
+    known = t.groupBy(key).agg(F.min(KEY).alias("known_id"))
+    rows = chosen.join(known, key, "left")
+    top = t.agg(F.max(KEY).alias("m")).first()["m"]
+    start = int(top) + 1 if top is not None else 1
+    from firmlink.operators.ordering import dense_positions
+
+    new_ids = dense_positions(
+        rows.where(F.col("known_id").isNull()).select(key, "batch_id"), ["batch_id"], out_col="new_id", start=start
+    )
+    placed = rows.join(new_ids.select(key, "new_id"), key, "left").select(
+        F.coalesce("known_id", "new_id").alias(KEY), *[F.col(f"r.{c}").alias(c) for c in fields], key
+    )
+    kept = t.join(chosen.select(key), key, "left_anti")
+    cols = REGISTRY_COLUMNS + [key]
+    typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in REGISTRY_SCHEMA.fields]
+    return kept.select(*cols).unionByName(placed.select(*typed, key))

@@ -148,6 +148,17 @@ def registry_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.upsert(spark, name, root, harmonized(spark, tables_dir))
 
 
+def registry_upsert_stable_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert the harmonized batch into the registry on the content-derived company key.
+
+    The merged registry is written to a fresh folder and read back.
+    """
+    out = fresh_dir(spark, "registry-stable")
+    merged = R.upsert_on_stable_key(read_table(spark, tables_dir, "registry_snapshot"), harmonized(spark, tables_dir))
+    merged.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 def registry_upsert_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What an upsert of the harmonized batch would do to each registry id."""
     return R.upsert_diff(read_table(spark, tables_dir, "registry_snapshot"), harmonized(spark, tables_dir))

@@ -31,3 +31,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point the SparkContext at the configured checkpoint folder for ``checkpoint()``."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+
+
+def materialize(df, label: str):
+    """Write ``df`` once as Parquet to a fresh folder under the checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the plan a single
+    time, and the re-read table gives the optimizer real sizes.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
