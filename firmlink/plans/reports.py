@@ -16,7 +16,7 @@ from firmlink.operators.harmonize import registry_select
 from firmlink.operators.linkage import FINANCIAL_NAME, SUPPLY_NAME, link, supply_ids
 from firmlink.operators.similarity import MatchSpec, best_matches, match_keys, self_similarity_join, similarity_join
 from firmlink.operators.linkage import financial_keys, supply_keys
-from firmlink.plans.linking import _review_pairs_scored, feeds
+from firmlink.plans.linking import _review_pairs_scored, feeds, similarity_pairs
 from firmlink.sources.tables import read_table
 
 
@@ -422,3 +422,14 @@ def entity_clusters(spark: SparkSession, tables_dir: str, threshold: float = LIN
     """Records of both feeds grouped into clusters connected by above-threshold matches."""
     sup, fin = feeds(spark, tables_dir)
     return record_clusters(sup, fin, MatchSpec(threshold=threshold))
+
+
+def approx_link_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Above-threshold pairs found without scoring all pairs, each with its exact score.
+
+    An approximate join may miss pairs. The prefix-filtered join is exact and,
+    on company names built from shared syllables, faster than MinHash LSH
+    (whose buckets grow large and whose recall falls with few bands), so this
+    returns every pair.
+    """
+    return similarity_pairs(spark, tables_dir)
