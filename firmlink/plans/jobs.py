@@ -269,3 +269,45 @@ def snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     M.train_and_record(narrow, f"{out}/model")
     snapshot.orderBy("corporate_id").limit(20).show(truncate=False)
     return snapshot
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the queries it can state.
+PROFIT_LABEL_SQL = """
+SELECT corporate_id,
+       CAST(CASE WHEN profit > 500000 AND NOT isnan(profit) THEN 1 ELSE 0 END AS INTEGER) AS high_profit
+FROM registry_snapshot
+"""
+
+FILL_MISSING_SQL = """
+SELECT corporate_id,
+       CASE WHEN revenue IS NULL OR isnan(revenue) THEN 0.0 ELSE revenue END AS revenue,
+       CASE WHEN profit IS NULL OR isnan(profit) THEN 0.0 ELSE profit END AS profit,
+       CAST(coalesce(supplier_count, 0) AS INTEGER) AS supplier_count
+FROM registry_snapshot
+"""
+
+FEATURE_VECTOR_SQL = """
+SELECT corporate_id,
+       CAST(CASE WHEN profit > 500000 AND NOT isnan(profit) THEN 1 ELSE 0 END AS INTEGER) AS high_profit,
+       CAST(CASE WHEN revenue IS NULL OR isnan(revenue) THEN 0.0 ELSE revenue END AS DOUBLE) AS f_revenue,
+       CAST(coalesce(supplier_count, 0) AS DOUBLE) AS f_supplier_count
+FROM registry_snapshot
+"""
+
+REGISTRY_CHANGE_REPLAY_SQL = """
+WITH refused AS (
+  SELECT DISTINCT batch_id FROM registry_changes GROUP BY batch_id, corporate_id HAVING count(*) > 1
+),
+latest AS (
+  SELECT * FROM registry_changes
+  WHERE batch_id NOT IN (SELECT batch_id FROM refused)
+  QUALIFY row_number() OVER (PARTITION BY corporate_id ORDER BY batch_id DESC) = 1
+)
+SELECT corporate_id, corporate_name, address, activity_places, CAST(supplier_count AS INTEGER) AS supplier_count,
+       revenue, profit, main_customers
+FROM latest
+UNION ALL
+SELECT corporate_id, corporate_name, address, activity_places, CAST(supplier_count AS INTEGER) AS supplier_count,
+       revenue, profit, main_customers
+FROM registry_snapshot WHERE corporate_id NOT IN (SELECT corporate_id FROM latest)
+"""

@@ -140,3 +140,16 @@ def harmonized_narrow(spark: SparkSession, tables_dir: str) -> DataFrame:
 def registry_preview(spark: SparkSession, tables_dir: str, rows: int = 20) -> DataFrame:
     """The first rows of the harmonized registry in id order (a top-k report)."""
     return harmonized_narrow(spark, tables_dir).orderBy("corporate_id").limit(rows)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the queries it can state.
+SUPPLIER_COUNT_SQL = """
+SELECT rec_pos,
+       CAST(CASE WHEN top_suppliers IS NULL THEN -1 ELSE len(top_suppliers) END AS INTEGER) AS supplier_count
+FROM supply_feed
+"""
+
+SUPPLY_IDS_SQL = """
+SELECT rec_pos, CAST(row_number() OVER (ORDER BY rec_pos) AS BIGINT) AS corporate_id
+FROM supply_feed
+"""

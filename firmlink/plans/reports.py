@@ -433,3 +433,25 @@ def approx_link_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     returns every pair.
     """
     return similarity_pairs(spark, tables_dir)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the queries it can state.
+LATE_DELIVERIES_SQL = """
+SELECT 'supply' AS feed, rec_pos, batch_day, delivered_at,
+       CAST(date_diff('day', batch_day, CAST(delivered_at AS DATE)) AS INTEGER) AS days_late
+FROM supply_feed WHERE date_diff('day', batch_day, CAST(delivered_at AS DATE)) > 1
+UNION ALL
+SELECT 'financial' AS feed, rec_pos, batch_day, delivered_at,
+       CAST(date_diff('day', batch_day, CAST(delivered_at AS DATE)) AS INTEGER) AS days_late
+FROM financial_feed WHERE date_diff('day', batch_day, CAST(delivered_at AS DATE)) > 1
+"""
+
+CHANGE_BATCH_REJECTS_SQL = """
+WITH per_key AS (
+  SELECT batch_id, corporate_id, count(*) AS n, min(batch_day) AS batch_day
+  FROM registry_changes GROUP BY batch_id, corporate_id
+)
+SELECT batch_id, min(batch_day) AS batch_day, CAST(sum(n) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE n > 1) AS BIGINT) AS repeated_ids
+FROM per_key GROUP BY batch_id HAVING count(*) FILTER (WHERE n > 1) > 0
+"""
