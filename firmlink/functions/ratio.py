@@ -70,7 +70,10 @@ def _make_lcs_udf():
             dtype="int32",
         )
 
-    return lcs_udf
+    # LCS is a pure function; marking it nondeterministic only stops the
+    # optimizer from copying the call into a pushed-down filter, which would
+    # run the Python work twice.
+    return lcs_udf.asNondeterministic()
 
 
 _LCS_UDF = None

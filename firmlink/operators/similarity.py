@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from firmlink.functions import ADDRESS_WEIGHT, LINK_THRESHOLD, NAME_WEIGHT, clean_name, simplify_address
 from firmlink.functions.ratio import lcs_col, ratio_from_lcs
+from firmlink.session import materialize
 
 # Slack that keeps every float-derived bound on the safe (looser) side.
 _EPS = 1e-9
@@ -224,6 +225,8 @@ def _name_pairs_in_address_blocks(lk: DataFrame, rk: DataFrame, spec: MatchSpec,
         spec.min_ratio("address"),
         self_join=self_join,
     ).select(F.col("l_value").alias("l_addr"), F.col("r_value").alias("r_addr"), F.col("ratio").alias("address_ratio"))
+    # Used by the left probes and the right bands alike: compute it once.
+    addr = materialize(addr, "address-pairs")
     wn, wa, cut = float(spec.name_weight), float(spec.address_weight), spec.cutoff
     loosest = (cut - wa) / wn - _EPS
     if loosest <= 0.0:
@@ -241,8 +244,8 @@ def _name_pairs_in_address_blocks(lk: DataFrame, rk: DataFrame, spec: MatchSpec,
     for q in qs:
         edges = _band_edges(max(loosest, 2.0 / 3.0) if q == 2 else loosest)
         band_floor = F.element_at(F.array(*[F.lit(e) for e in edges]), F.col("band") + 1)
-        toks = _ranked_tokens(names_l, q, universe)
-        rtoks = toks if self_join else _ranked_tokens(names_r, q, universe)
+        toks = materialize(_ranked_tokens(names_l, q, universe), "name-tokens")
+        rtoks = toks if self_join else materialize(_ranked_tokens(names_r, q, universe), "name-tokens")
         q_probes = probes.where(F.col("q") == q).withColumn("band", _band_index(F.col("s_name"), edges))
         left = (
             q_probes.join(toks.withColumnRenamed("value", "l_name"), "l_name")
@@ -288,11 +291,16 @@ def key_pairs(
     When the address must reach a positive ratio, keys are blocked on address
     pairs first; otherwise (for example name-only weights) on names alone.
     """
-    lk = left_keys.select(F.col("name_key").alias("l_name"), F.col("addr_key").alias("l_addr")).distinct()
+    # Distinct keys feed every later step; standardising is regex work, so do it once.
+    lk = materialize(
+        left_keys.select(F.col("name_key").alias("l_name"), F.col("addr_key").alias("l_addr")).distinct(), "keys"
+    )
     rk = (
         lk.select(F.col("l_name").alias("r_name"), F.col("l_addr").alias("r_addr"))
         if self_join
-        else right_keys.select(F.col("name_key").alias("r_name"), F.col("addr_key").alias("r_addr")).distinct()
+        else materialize(
+            right_keys.select(F.col("name_key").alias("r_name"), F.col("addr_key").alias("r_addr")).distinct(), "keys"
+        )
     )
     wn, wa = float(spec.name_weight), float(spec.address_weight)
     s_addr = spec.min_ratio("address") if wa > 0 else 0.0
