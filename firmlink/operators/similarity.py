@@ -247,11 +247,25 @@ def _name_pairs_in_address_blocks(lk: DataFrame, rk: DataFrame, spec: MatchSpec,
         toks = materialize(_ranked_tokens(names_l, q, universe), "name-tokens")
         rtoks = toks if self_join else materialize(_ranked_tokens(names_r, q, universe), "name-tokens")
         q_probes = probes.where(F.col("q") == q).withColumn("band", _band_index(F.col("s_name"), edges))
+        # Lengths of a pair with ratio >= s differ by a factor of at most (2-s)/s, so
+        # with buckets that wide on a log scale a pair sits in equal or adjacent buckets.
+        # A floor of 1 allows equal lengths only; any positive width keeps those together.
+        width = F.greatest(F.log((F.lit(2.0) - band_floor) / band_floor), F.lit(1e-6))
+        bucket = F.floor(F.log(F.col("vlen") + F.lit(1)) / width).cast("long")
         left = (
             q_probes.join(toks.withColumnRenamed("value", "l_name"), "l_name")
             .where(F.col("rank") <= _prefix_len(F.col("vlen"), F.col("s_name"), q))
+            .withColumn("bucket", F.explode(F.array(bucket - 1, bucket, bucket + 1)))
             .select(
-                "l_name", "l_addr", "r_addr", "band", "address_ratio", "s_name", F.col("vlen").alias("l_len"), "token"
+                "l_name",
+                "l_addr",
+                "r_addr",
+                "band",
+                "bucket",
+                "address_ratio",
+                "s_name",
+                F.col("vlen").alias("l_len"),
+                "token",
             )
         )
         bands = q_probes.select("r_addr", "band").distinct()
@@ -259,9 +273,9 @@ def _name_pairs_in_address_blocks(lk: DataFrame, rk: DataFrame, spec: MatchSpec,
             rk.join(bands, "r_addr")
             .join(rtoks.withColumnRenamed("value", "r_name"), "r_name")
             .where(F.col("rank") <= _prefix_len(F.col("vlen"), band_floor, q))
-            .select("r_name", "r_addr", "band", F.col("vlen").alias("r_len"), "token")
+            .select("r_name", "r_addr", "band", bucket.alias("bucket"), F.col("vlen").alias("r_len"), "token")
         )
-        cands.append(left.join(right, ["r_addr", "band", "token"]).drop("token", "band"))
+        cands.append(left.join(right, ["r_addr", "band", "bucket", "token"]).drop("token", "band", "bucket"))
     cand = cands[0] if len(cands) == 1 else cands[0].unionByName(cands[1])
     if self_join:
         cand = cand.where((F.col("l_addr") < F.col("r_addr")) | (F.col("l_name") <= F.col("r_name")))
