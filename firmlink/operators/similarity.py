@@ -385,21 +385,32 @@ def self_similarity_join(records: DataFrame, spec: MatchSpec = MatchSpec()) -> D
     )
 
 
-def best_matches(left: DataFrame, right: DataFrame, spec: MatchSpec = MatchSpec()) -> DataFrame:
+def best_matches(
+    left: DataFrame, right: DataFrame, spec: MatchSpec = MatchSpec(), group_col: str | None = None
+) -> DataFrame:
     """For each left record with a qualifying pair, its best right record.
 
     Highest score wins; equal scores go to the lowest right pos. Decided per
     distinct key, then joined back to the left records, so repeated records
     never multiply the pair work. Output: l_pos, r_pos, score, name_ratio,
     address_ratio.
+
+    With ``group_col`` (a column of both inputs) a left record only matches
+    right records of its own group. Scores depend on the keys alone, so the
+    key pairs are found once over all groups and the group only enters when
+    the best right record of each (group, left key) is picked.
     """
+    groups = [group_col] if group_col else []
     kp = key_pairs(left, right, spec)
-    first = right.groupBy(F.col("name_key").alias("r_name"), F.col("addr_key").alias("r_addr")).agg(
+    first = right.groupBy(*groups, F.col("name_key").alias("r_name"), F.col("addr_key").alias("r_addr")).agg(
         F.min("pos").alias("r_first")
     )
+    if group_col:
+        lkeys = left.select(group_col, F.col("name_key").alias("l_name"), F.col("addr_key").alias("l_addr")).distinct()
+        kp = kp.join(lkeys, ["l_name", "l_addr"])
     best_key = (
-        kp.join(first, ["r_name", "r_addr"])
-        .groupBy("l_name", "l_addr")
+        kp.join(first, [*groups, "r_name", "r_addr"])
+        .groupBy(*groups, "l_name", "l_addr")
         .agg(
             F.max(
                 F.struct(
@@ -411,8 +422,10 @@ def best_matches(left: DataFrame, right: DataFrame, spec: MatchSpec = MatchSpec(
             ).alias("b")
         )
     )
-    lrows = left.select(F.col("pos").alias("l_pos"), F.col("name_key").alias("l_name"), F.col("addr_key").alias("l_addr"))
-    return lrows.join(best_key, ["l_name", "l_addr"]).select(
+    lrows = left.select(
+        F.col("pos").alias("l_pos"), *groups, F.col("name_key").alias("l_name"), F.col("addr_key").alias("l_addr")
+    )
+    return lrows.join(best_key, [*groups, "l_name", "l_addr"]).select(
         "l_pos",
         (-F.col("b.neg_pos")).alias("r_pos"),
         F.col("b.score").alias("score"),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlink.model import profit as M
+from firmlink.operators import daily as D
 from firmlink.operators import harmonize as H
 from firmlink.operators import registry as R
 from firmlink.operators.linkage import link
@@ -170,6 +171,16 @@ def registry_change_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.replay_changes(snapshot, read_table(spark, tables_dir, "registry_changes"))
 
 
+def daily_registry_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The registry after each batch day's deliveries were linked, harmonized and upserted in day order."""
+    out = fresh_dir(spark, "daily-refresh")
+    sup, fin = feeds(spark, tables_dir)
+    batches = D.daily_batches(sup, fin)
+    refreshed = D.refresh(H.registry_select(read_table(spark, tables_dir, "registry_snapshot")), batches)
+    refreshed.write.parquet(out)
+    return spark.read.parquet(out)
+
+
 # The profit model ------------------------------------------------------------
 
 
