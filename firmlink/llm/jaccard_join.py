@@ -163,7 +163,7 @@ def _verified(texts: DataFrame, candidates: DataFrame, similarity: float, words:
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     dealt = (
         texts.withColumn("k", F.coalesce("id", no_id))
-        .join(chosen, ["k", "text_hash"])
+        .join(chosen.hint("merge"), ["k", "text_hash"])  # the candidates grow with the corpus: never broadcast
         .dropDuplicates(["k", "text_hash"])
         .select("component", "node", "copies", "blocks", "text", block.alias("block"), other.alias("other"))
         .withColumn("a", F.least("block", "other"))
