@@ -29,7 +29,7 @@ from firmlink.sources.tables import read_table
 
 #: How many observations of a state the root's distribution counts for.
 STRENGTH = 16.0
-BLOCK_BYTES = 24_000_000
+BLOCK_BYTES = 10_000_000
 
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 _END = b"\n"
@@ -51,8 +51,11 @@ def pair_keys(words: np.ndarray) -> np.ndarray:
 
 def _sums(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Each key once, ascending, with the sum of its counts."""
-    distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-    return distinct, np.bincount(place, np.concatenate(counts), len(distinct)).astype(np.int64)
+    keys, counts = np.concatenate(keys), np.concatenate(counts).astype(np.int64)
+    order = np.argsort(keys, kind="stable")
+    keys, counts = keys[order], counts[order]
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[starts], np.add.reduceat(counts, starts)
 
 
 def block_counts(texts: Iterable[str | None], learned: Iterable[bool], batch_words: int = 400_000) -> tuple[np.ndarray, np.ndarray]:
