@@ -199,6 +199,18 @@ def _verified(texts: DataFrame, candidates: DataFrame, similarity: float, words:
     return dealt.groupBy("component", "a", "b").applyInPandas(verify, "node long, links long, root long, blocks int")
 
 
+def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one row of each group of near duplicates, all columns as they were."""
+    no_id = F.lit(-(2**63))
+    kept = near_groups(docs, id_col, text_col).where("kept").select(F.coalesce("id", no_id).alias("k"), "text_hash").distinct()
+    rows = docs.select(
+        F.struct(*docs.columns).alias("row"),
+        F.coalesce(id_col, no_id).alias("k"),
+        F.xxhash64(F.coalesce(text_col, F.lit(""))).alias("text_hash"),
+    )
+    return rows.join(kept.hint("merge"), ["k", "text_hash"]).dropDuplicates(["k", "text_hash"]).select("row.*")
+
+
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its class of near duplicates and its number of links."""
     groups = near_groups(read_table(spark, tables_dir, "documents"))

@@ -101,6 +101,12 @@ class QualityModel:
             w -= 0.03 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
         self.weights = w
 
+    @classmethod
+    def untrained(cls) -> QualityModel:
+        model = cls.__new__(cls)
+        model.mean, model.scale, model.weights = np.zeros(WIDTH), np.ones(WIDTH), np.zeros(WIDTH + 1)
+        return model
+
     def _scaled(self, rows: np.ndarray) -> np.ndarray:
         scaled = np.clip((rows - self.mean) / self.scale, -8, 8)
         return np.hstack([scaled, np.ones((len(rows), 1))])
@@ -114,12 +120,13 @@ def fit_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "q
     """Fit on rows whose label is 1 (trusted), 0 or null.
 
     The positives are texts labelled 1; the unlabelled set is drawn from all rows with labels
-    out of sight. Without a given ``prior``, the share of 1 among labelled rows estimates it.
+    out of sight. Without a given ``prior``, the share of 1 among labelled rows estimates it. Where no row is
+    labelled 1 there is nothing to learn, and every text scores 0.5.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).alias("label"))
     n, good, known = rows.agg(F.count(F.lit(1)), F.sum((F.col("label") == 1).cast("long")), F.count("label")).first()
     if not good:
-        raise ValueError("no row is labelled 1")
+        return QualityModel.untrained()
     prior = prior or min(0.99, good / known)
 
     @F.pandas_udf("array<float>")
@@ -133,9 +140,7 @@ def fit_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "q
         return np.array(got["x"].tolist(), np.float32).reshape(-1, WIDTH)
 
     positive, unlabelled = sample(rows.where("label = 1"), good), sample(rows, n)
-    if not len(positive) or not len(unlabelled):
-        raise ValueError("the sample is empty")
-    return QualityModel(positive, unlabelled, prior)
+    return QualityModel(positive, unlabelled, prior) if len(positive) else QualityModel.untrained()
 
 
 def quality_score(text: Column, model: QualityModel) -> Column:

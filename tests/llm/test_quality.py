@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from firmlink.llm import quality as Q
@@ -30,6 +29,7 @@ def test_odd_texts(frame, prose):
     assert np.allclose(model.weights, again.weights)
 
 
-def test_needs_a_positive_label(frame):
-    with pytest.raises(ValueError):
-        Q.fit_quality(frame([(1, "a")]).withColumn("quality", F.lit(0)))
+def test_nothing_to_learn_from(frame):
+    for rows in ([], [(1, "a")]):
+        model = Q.fit_quality(frame(rows).withColumn("quality", F.lit(0)))
+        assert list(model.score(["a", None])) == [0.5, 0.5]
