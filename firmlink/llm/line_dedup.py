@@ -14,10 +14,12 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmlink.llm.shingles import mixed
 from firmlink.operators.components import connected_components
 from firmlink.session import materialize
 from firmlink.sources.tables import read_table
@@ -27,16 +29,12 @@ EDITS = 2
 LEAST_CHARS = 20
 
 
-def segments(length: int | Column, edits: int = EDITS) -> list[tuple]:
+def segments(length: int, edits: int = EDITS) -> list[tuple[int, int]]:
     """(start, size) of the segments that a line of this length is cut into."""
     parts, out, start = edits + 1, [], 0
     for i in range(parts):
-        if isinstance(length, Column):
-            size = F.floor((length + i) / parts).cast("int")
-        else:
-            size = (length + i) // parts
-        out.append((start, size))
-        start = start + size
+        out.append((start, (length + i) // parts))
+        start += (length + i) // parts
     return out
 
 
@@ -49,6 +47,15 @@ def shifts(i: int, shorter_by: int, edits: int = EDITS) -> range:
     return range(max(-i, shorter_by - (edits - i)), min(i, shorter_by + (edits - i)) + 1)
 
 
+def probes(line: str, edits: int = EDITS) -> Iterator[tuple[int, str]]:
+    """(number of a length and segment, substring) for all that a line can share with lines as long or shorter."""
+    for gap in range(edits + 1):
+        for i, (start, size) in enumerate(segments(len(line) - gap, edits)):
+            for shift in shifts(i, gap, edits):
+                if 0 <= start + shift and start + shift + size <= len(line):
+                    yield (len(line) - gap) * (edits + 1) + i, line[start + shift : start + shift + size]
+
+
 def within(a: str, b: str, edits: int = EDITS) -> bool:
     """True if ``edits`` insertions, deletions or substitutions turn ``a`` into ``b``.
 
@@ -87,14 +94,11 @@ def _matches(lines: list[str], edits: int) -> Iterator[tuple[int, int]]:
     index = defaultdict(list)
     for j in sorted(range(len(lines)), key=lambda j: len(lines[j])):
         line, tried = lines[j], set()
-        for gap in range(edits + 1):
-            for i, (start, size) in enumerate(segments(len(line) - gap, edits)):
-                for shift in shifts(i, gap, edits):
-                    if 0 <= start + shift and start + shift + size <= len(line):
-                        tried.update(index.get((len(line) - gap, i, line[start + shift : start + shift + size]), ()))
+        for probe in probes(line, edits):
+            tried.update(index.get(probe, ()))
         yield from ((i, j) for i in tried if within(lines[i], line, edits))
         for i, (start, size) in enumerate(segments(len(line), edits)):
-            index[len(line), i, line[start : start + size]].append(j)
+            index[len(line) * (edits + 1) + i, line[start : start + size]].append(j)
 
 
 def line_classes(lines: DataFrame, edits: int = EDITS) -> DataFrame:
@@ -105,15 +109,20 @@ def line_classes(lines: DataFrame, edits: int = EDITS) -> DataFrame:
         .dropDuplicates(["line_hash"]),
         "lines",
     )
-    size, keys = F.length("line"), []
-    for gap in range(edits + 1):
-        for i, (start, width) in enumerate(segments(size - gap, edits)):
-            for shift in shifts(i, gap, edits):
-                at = F.lit(start) + shift if isinstance(start, int) else start + shift
-                fits = (at >= 0) & (at + width <= size)
-                keys.append(F.when(fits, F.xxhash64(F.lit(i), size - gap, F.substring("line", at + 1, width))))
+
+    @F.pandas_udf("array<long>")
+    def bucket_numbers(batch: pd.Series) -> pd.Series:
+        parts, places, ends = [], [], []
+        for line in batch:
+            for place, part in probes(line, edits):
+                places.append(place)
+                parts.append(part)
+            ends.append(len(parts))
+        hashed = pd.util.hash_array(np.array(parts, object), categorize=False) ^ mixed(np.array(places, np.uint64))
+        return pd.Series(np.split(hashed.astype(np.int64), ends[:-1]))
+
     # A line's own segments are its probes without gap and shift.
-    buckets = nodes.select("line_hash", F.explode(F.array_distinct(F.array_compact(F.array(*keys)))).alias("bucket"))
+    buckets = nodes.select("line_hash", F.explode(F.array_distinct(bucket_numbers("line"))).alias("bucket"))
     hubs = buckets.groupBy("bucket").agg(F.min("line_hash").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
     edges = buckets.join(hubs.hint("merge"), "bucket").where("line_hash <> hub").select("line_hash", "hub").distinct()
     candidates = connected_components(edges, "line_hash", "hub")
