@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlink.llm.folds import fold
+from firmlink.llm.sharing import packed, unpacked
 from firmlink.llm.shingles import mixed
 from firmlink.session import materialize
 from firmlink.sources.tables import read_table
@@ -81,15 +82,6 @@ def block_counts(texts: Iterable[str | None], learned: Iterable[bool], batch_wor
     return _sums(keys, counts)
 
 
-def packed(numbers: np.ndarray) -> bytes:
-    """The numbers byte plane by byte plane, so that the shuffle's compression removes the empty high bytes."""
-    return numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def unpacked(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
-
-
 class Automaton:
     """The states and arcs that some texts can reach."""
 

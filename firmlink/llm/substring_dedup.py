@@ -23,14 +23,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlink.llm.language_model import packed, unpacked
+from firmlink.llm.sharing import NO_ID, answered_homes, shared_homes
 from firmlink.llm.shingles import mixed
 from firmlink.llm.suffix_array import WINDOW, seen_before, words_at
 from firmlink.session import materialize
 from firmlink.sources.tables import read_table
 
 BLOCK_BYTES = 6_000_000
-_NO_ID = 2**63 - 1
 
 
 def anchors(text: bytes) -> np.ndarray:
@@ -55,22 +54,6 @@ def _runs(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts[real], ends[real]
 
 
-def _block_anchors(texts: list[bytes], ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct anchors of a block, ascending, with the smallest and largest id that has each."""
-    keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for text, own in zip(texts, ids):
-        found = np.unique(anchors(text))
-        keys.append(found)
-        owners.append(np.full(len(found), own))
-    keys, owners = np.concatenate(keys), np.concatenate(owners)
-    order = np.argsort(keys, kind="stable")
-    keys, owners = keys[order], owners[order]
-    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, int)
-    if not len(keys):
-        return keys, owners, owners
-    return keys[starts], np.minimum.reduceat(owners, starts), np.maximum.reduceat(owners, starts)
-
-
 def repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Each row of ``docs`` without the bytes that a row with a smaller id has in the same window.
 
@@ -79,54 +62,23 @@ def repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     rows = docs.select(
         F.col(id_col).alias("id"),
-        F.coalesce(id_col, F.lit(_NO_ID)).alias("own"),
+        F.coalesce(id_col, F.lit(NO_ID)).alias("own"),
         F.coalesce(text_col, F.lit("")).cast("binary").alias("text"),
     ).withColumn("row", F.xxhash64("id", "text"))
     blocks = max(1, -(-(rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes))
     dealt = rows.withColumn("block", F.pmod("row", F.lit(blocks)).cast("int"))
 
-    def ask(block: pd.DataFrame) -> pd.DataFrame:
-        keys, low, high = _block_anchors(block["text"].tolist(), block["own"].to_numpy())
-        part, out = keys % np.uint64(blocks), []
-        for p in np.unique(part):
-            own = part == p
-            steps = np.diff(keys[own], prepend=np.uint64(0))
-            out.append((block["block"].iloc[0], int(p), packed(steps), packed(low[own]), packed(high[own] - low[own])))
-        return pd.DataFrame(out, columns=["block", "part", "keys", "low", "spread"])
-
-    def answer(asked: pd.DataFrame) -> pd.DataFrame:
-        keys = [np.cumsum(unpacked(k), dtype=np.uint64) for k in asked["keys"]]
-        low = [unpacked(x).astype(np.int64) for x in asked["low"]]
-        high = [a + unpacked(x).astype(np.int64) for a, x in zip(low, asked["spread"])]
-        distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-        first, last = np.full(len(distinct), _NO_ID), np.full(len(distinct), -(2**63))
-        np.minimum.at(first, place, np.concatenate(low))
-        np.maximum.at(last, place, np.concatenate(high))
-        # Homes are sent as buckets; 0 says that one document alone has the anchor.
-        home = np.where(first < last, mixed(first.astype(np.uint64)) % np.uint64(blocks) + np.uint64(1), 0)
-        ends = np.cumsum([len(k) for k in keys])
-        return pd.DataFrame({"block": asked["block"], "part": asked["part"], "homes": [packed(home[place[e - len(k) : e]]) for k, e in zip(keys, ends)]})
-
-    homes = materialize(
-        dealt.groupBy("block")
-        .applyInPandas(ask, "block int, part int, keys binary, low binary, spread binary")
-        .groupBy("part")
-        .applyInPandas(answer, "block int, part int, homes binary"),
-        "homes",
-    )
+    homes = materialize(shared_homes(dealt, anchors, blocks), "homes")
 
     def settle(pieces: list[tuple]) -> list[np.ndarray]:
         return seen_before([p[-1] for p in pieces], np.array([p[0] for p in pieces], np.int64)) if pieces else []
 
     def sort_block(block: pd.DataFrame, answered: pd.DataFrame) -> pd.DataFrame:
         texts, ids = block["text"].tolist(), block["own"].to_numpy()
-        keys, _, _ = _block_anchors(texts, ids)
-        part, home = keys % np.uint64(blocks), np.zeros(len(keys), np.int64)
-        for p, data in zip(answered["part"], answered["homes"]):
-            home[part == p] = unpacked(data).astype(np.int64)
+        keys, home = answered_homes(texts, anchors, answered, blocks)
         pieces, out = [], []
         for text, own, row in zip(texts, ids, block["row"]):
-            to = home[np.searchsorted(keys, anchors(text))] - 1 if len(text) >= WINDOW else np.zeros(0, np.int64)
+            to = home[np.searchsorted(keys, anchors(text))] if len(text) >= WINDOW else np.zeros(0, np.int64)
             pieces += [(own, row, to[a], a, text[a : b + WINDOW - 1]) for a, b in zip(*_runs(to))]
         for (own, row, to, start, data), seen in zip(pieces, settle(pieces)):
             for a, b in zip(*_runs(seen.astype(int))):
