@@ -80,9 +80,9 @@ def shared_homes(dealt: DataFrame, features: Callable, blocks: int) -> DataFrame
     )
 
 
-def answered_homes(texts: list, features: Callable, answered: pd.DataFrame, blocks: int) -> tuple[np.ndarray, np.ndarray]:
-    """A block's distinct features, ascending, and their homes; -1 for a feature of one document alone."""
-    keys, _, _ = _distinct(texts, np.zeros(len(texts), np.int64), features)
+def answered_homes(features: list[np.ndarray], answered: pd.DataFrame, blocks: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct features of a block's documents, ascending, and their homes; -1 for a feature of one document alone."""
+    keys = np.unique(np.concatenate([np.unique(f) for f in features]))
     part, home = keys % np.uint64(blocks), np.zeros(len(keys), np.int64)
     for p, data in zip(answered["part"], answered["homes"]):
         home[part == p] = unpacked(data).astype(np.int64)

@@ -3,7 +3,7 @@
 Every string of ``WINDOW`` bytes is judged; suffix arrays find equal ones. No task could sort
 all suffixes of the corpus, so strings that may repeat are brought together first:
 
-1. A window's anchor is the smallest hash of its 16-byte substrings, so equal windows have equal anchors.
+1. A window's anchor is the smallest hash of its 24-byte substrings, so equal windows have equal anchors.
    Blocks of documents send their distinct anchors to be matched by hash range, and learn which of them
    other documents have too, and the smallest id that does: the anchor's home.
 2. Windows with a shared anchor are suffix-sorted inside their block. Those that an earlier document of the
@@ -37,8 +37,9 @@ def anchors(text: bytes) -> np.ndarray:
     if len(text) < WINDOW:
         return np.zeros(0, np.uint64)
     words = words_at(np.frombuffer(text, np.uint8))
-    least = mixed(words[:-8] * np.uint64(0x9E3779B97F4A7C15) + words[8:])[: len(text) - 15]
-    span, wanted = 1, WINDOW - 15
+    factor = np.uint64(0x9E3779B97F4A7C15)
+    least = mixed((words[:-16] * factor + words[8:-8]) * factor + words[16:])[: len(text) - 23]
+    span, wanted = 1, WINDOW - 23
     while span < wanted:
         step = min(span, wanted - span)
         least = np.minimum(least[:-step], least[step:])
@@ -75,10 +76,11 @@ def repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def sort_block(block: pd.DataFrame, answered: pd.DataFrame) -> pd.DataFrame:
         texts, ids = block["text"].tolist(), block["own"].to_numpy()
-        keys, home = answered_homes(texts, anchors, answered, blocks)
+        own_anchors = [anchors(t) for t in texts]
+        keys, home = answered_homes(own_anchors, answered, blocks)
         pieces, out = [], []
-        for text, own, row in zip(texts, ids, block["row"]):
-            to = home[np.searchsorted(keys, anchors(text))] if len(text) >= WINDOW else np.zeros(0, np.int64)
+        for text, found, own, row in zip(texts, own_anchors, ids, block["row"]):
+            to = home[np.searchsorted(keys, found)] if len(found) else np.zeros(0, np.int64)
             pieces += [(own, row, to[a], a, text[a : b + WINDOW - 1]) for a, b in zip(*_runs(to))]
         for (own, row, to, start, data), seen in zip(pieces, settle(pieces)):
             for a, b in zip(*_runs(seen.astype(int))):
