@@ -48,7 +48,7 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _canonical(spokes.unionByName(hubs), "lo", "m")
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, component) for every node named in ``edges``; component is the smallest node id.
 
     Node ids are longs. Self loops are allowed and make a node appear as its
@@ -57,14 +57,12 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     given = materialize(edges.select(F.col(src).cast("long").alias("a"), F.col(dst).cast("long").alias("b")), "edges")
     nodes = given.select(F.col("a").alias("node")).unionByName(given.select(F.col("b").alias("node"))).distinct()
     e = materialize(_canonical(given, "a", "b"), "components")
-    for _ in range(max_rounds):
+    while True:
         nxt = materialize(_small_star(_large_star(e)), "components")
         same = nxt.count() == e.count() and nxt.join(e, ["hi", "lo"], "left_anti").limit(1).count() == 0
         e = nxt
         if same:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     return nodes.join(e.select(F.col("hi").alias("node"), F.col("lo").alias("component")), "node", "left").select(
         "node", F.coalesce("component", "node").alias("component")
     )

@@ -97,6 +97,7 @@ def test_days_are_linked_apart(spark):
         ("2024-01-01", 1),
         ("2024-01-02", 1),
         ("2024-01-02", 2),
+        ("2024-01-02", 3),  # "limited" is no legal form that names drop, so this one stays apart
         ("2024-01-03", 1),
         ("2024-01-03", 2),
     ]
