@@ -12,10 +12,11 @@ components of these links hold every candidate pair, and a component is verified
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,15 +28,12 @@ from firmlink.sources.tables import read_table
 EDITS = 2
 #: Shorter lines only match when equal: two edits would change too much of them.
 LEAST_CHARS = 20
-
-
-def segments(length: int, edits: int = EDITS) -> list[tuple[int, int]]:
-    """(start, size) of the segments that a line of this length is cut into."""
-    parts, out, start = edits + 1, [], 0
-    for i in range(parts):
-        out.append((start, (length + i) // parts))
-        start += (length + i) // parts
-    return out
+#: Components are verified together in groups of about so many lines.
+GROUP_LINES = 20_000
+#: Lines are hashed in batches of at most so many characters.
+BATCH_CHARS = 1_000_000
+#: Of the polynomial that hashes substrings; any large odd number will do.
+_BASE = 0xD6E8FEB86659FD93
 
 
 def shifts(i: int, shorter_by: int, edits: int = EDITS) -> range:
@@ -47,13 +45,42 @@ def shifts(i: int, shorter_by: int, edits: int = EDITS) -> range:
     return range(max(-i, shorter_by - (edits - i)), min(i, shorter_by + (edits - i)) + 1)
 
 
-def probes(line: str, edits: int = EDITS) -> Iterator[tuple[int, str]]:
-    """(number of a length and segment, substring) for all that a line can share with lines as long or shorter."""
+def _powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base``, modulo 2**64."""
+    out = np.full(n, base, np.uint64)
+    out[0] = 1
+    return np.multiply.accumulate(out)
+
+
+def buckets(lines: Sequence[str], edits: int = EDITS) -> tuple[np.ndarray, np.ndarray]:
+    """Bucket numbers of each line's own segments, and of all that it can share with lines as long or shorter.
+
+    A bucket stands for a line length, a segment of it and the segment's text. Each array has a row per line. Hashes of
+    substrings come from running sums over all lines, so a line costs the same number of steps whatever its length.
+    """
+    sizes, parts = np.array([len(line) for line in lines], np.int64), edits + 1
+    if len(lines) > 1 and sizes.sum() > BATCH_CHARS:
+        halves = buckets(lines[: len(lines) // 2], edits), buckets(lines[len(lines) // 2 :], edits)
+        return tuple(np.concatenate(numbers) for numbers in zip(*halves))
+    codes = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32)
+    offsets = np.cumsum(sizes) - sizes
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes * _powers(_BASE, len(sums))[:-1], out=sums[1:])
+    back = _powers(pow(_BASE, -1, 1 << 64), len(sums))
+    own, shared = [], []
     for gap in range(edits + 1):
-        for i, (start, size) in enumerate(segments(len(line) - gap, edits)):
+        start = np.zeros(len(sizes), np.int64)
+        for i in range(parts):
+            size = np.maximum(sizes - gap + i, 0) // parts
             for shift in shifts(i, gap, edits):
-                if 0 <= start + shift and start + shift + size <= len(line):
-                    yield (len(line) - gap) * (edits + 1) + i, line[start + shift : start + shift + size]
+                # A place outside the line gives way to the nearest one inside, which is a needless probe but not a wrong one.
+                at = offsets + np.clip(start + shift, 0, sizes - size)
+                text = (sums[at + size] - sums[at]) * back[at]
+                shared.append(mixed(text ^ mixed(((sizes - gap) * parts + i).astype(np.uint64))))
+                if not gap and not shift:
+                    own.append(shared[-1])
+            start += size
+    return np.stack(own, axis=1), np.stack(shared, axis=1)
 
 
 def within(a: str, b: str, edits: int = EDITS) -> bool:
@@ -89,60 +116,51 @@ def within(a: str, b: str, edits: int = EDITS) -> bool:
     return distance <= edits
 
 
-def _matches(lines: list[str], edits: int) -> Iterator[tuple[int, int]]:
-    """Pairs of lines within the edits, found by the same segments, shorter lines first."""
-    index = defaultdict(list)
+def linked(lines: Sequence[str], edits: int = EDITS) -> list[int]:
+    """For each line, the number of one that stands for all lines linked to it by edits."""
+    root, index = list(range(len(lines))), defaultdict(list)
+
+    def top(i: int) -> int:
+        while root[i] != i:
+            root[i] = i = root[root[i]]
+        return i
+
+    own, shared = (numbers.tolist() for numbers in buckets(lines, edits))
     for j in sorted(range(len(lines)), key=lambda j: len(lines[j])):
-        line, tried = lines[j], set()
-        for probe in probes(line, edits):
-            tried.update(index.get(probe, ()))
-        yield from ((i, j) for i in tried if within(lines[i], line, edits))
-        for i, (start, size) in enumerate(segments(len(line), edits)):
-            index[len(line) * (edits + 1) + i, line[start : start + size]].append(j)
+        for bucket in set(shared[j]):
+            for i in index.get(bucket, ()):
+                # Lines that are linked already need no other proof.
+                if top(i) != top(j) and within(lines[i], lines[j], edits):
+                    root[top(j)] = top(i)
+        for bucket in own[j]:
+            index[bucket].append(j)
+    return [top(i) for i in range(len(lines))]
 
 
 def line_classes(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     """(line_hash, class) for the distinct texts of a ``line`` column with ``line_hash``; equal classes are linked by edits."""
-    nodes = materialize(
-        lines.where(F.length("line") >= LEAST_CHARS)
-        .select("line_hash", "line")
-        .dropDuplicates(["line_hash"]),
-        "lines",
-    )
+    nodes = materialize(lines.where(F.length("line") >= LEAST_CHARS).select("line_hash", "line").distinct(), "lines")
 
-    @F.pandas_udf("array<long>")
-    def bucket_numbers(batch: pd.Series) -> pd.Series:
-        parts, places, ends = [], [], []
-        for line in batch:
-            for place, part in probes(line, edits):
-                places.append(place)
-                parts.append(part)
-            ends.append(len(parts))
-        hashed = pd.util.hash_array(np.array(parts, object), categorize=False) ^ mixed(np.array(places, np.uint64))
-        return pd.Series(np.split(hashed.astype(np.int64), ends[:-1]))
-
-    # A line's own segments are its probes without gap and shift.
-    buckets = nodes.select("line_hash", F.explode(F.array_distinct(bucket_numbers("line"))).alias("bucket"))
-    hubs = buckets.groupBy("bucket").agg(F.min("line_hash").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    edges = buckets.join(hubs.hint("merge"), "bucket").where("line_hash <> hub").select("line_hash", "hub").distinct()
-    candidates = connected_components(edges, "line_hash", "hub")
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers = np.sort(buckets(batch["line"].to_pylist(), edits)[1], axis=1).view(np.int64)
+            fresh = np.diff(numbers, axis=1, prepend=~numbers[:, :1]) != 0
+            hashes = np.repeat(batch["line_hash"].to_numpy(), fresh.sum(axis=1))
+            yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(numbers[fresh])], ["line_hash", "bucket"])
 
-    def verify(rows: pd.DataFrame) -> pd.DataFrame:
-        found, root = rows["line"].tolist(), list(range(len(rows)))
-
-        def top(i: int) -> int:
-            while root[i] != i:
-                root[i] = i = root[root[i]]
-            return i
+    found = nodes.mapInArrow(probe, "line_hash long, bucket long")
+    hubs = found.groupBy("bucket").agg(F.min("line_hash").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    edges = found.join(hubs.hint("merge"), "bucket").where("line_hash <> hub").select("line_hash", "hub").distinct()
+    candidates = materialize(connected_components(edges, "line_hash", "hub"), "candidates")
+    groups = max(1, -(-candidates.count() // GROUP_LINES))
 
-        for i, j in _matches(found, edits):
-            root[top(j)] = top(i)
-        hashes = rows["line_hash"].tolist()
-        return pd.DataFrame({"line_hash": hashes, "class": [hashes[top(i)] for i in range(len(rows))]})
+    def verify(rows: pd.DataFrame) -> pd.DataFrame:
+        hashes = rows["line_hash"].to_numpy()
+        return pd.DataFrame({"line_hash": hashes, "class": hashes[linked(rows["line"].tolist(), edits)]}).drop_duplicates("line_hash")
 
     return (
         nodes.join(candidates.withColumnRenamed("node", "line_hash").hint("merge"), "line_hash")
-        .groupBy("component")
+        .groupBy(F.pmod(F.xxhash64("component"), F.lit(groups)))
         .applyInPandas(verify, "line_hash long, class long")
     )
 
