@@ -18,7 +18,7 @@ def words_at(data: np.ndarray) -> np.ndarray:
 
 def _sort_directly(starts: np.ndarray, words: np.ndarray, depth: int) -> np.ndarray:
     """The suffixes at ``starts`` in order of their first ``depth`` bytes, eight bytes at a time."""
-    order = starts[np.argsort(words[starts], kind="stable")]
+    order = starts[np.argsort(words[starts])]
     fresh = np.concatenate([[True], words[order[1:]] != words[order[:-1]]]) if len(order) else np.zeros(0, bool)
     for at in range(8, depth, 8):
         group = np.cumsum(fresh)
@@ -68,7 +68,20 @@ def suffix_order(data: np.ndarray, words: np.ndarray, depth: int = WINDOW) -> np
 
 
 def seen_before(texts: list[bytes], owners: np.ndarray) -> list[np.ndarray]:
-    """For each text, which of its windows also start in a text of a smaller owner."""
+    """For each text, which of its windows also start in a text of a smaller owner.
+
+    Of equal texts only one of the smallest owner is sorted: the others of that owner share its answer, and larger
+    owners have seen every window.
+    """
+    first: dict[bytes, int] = {}
+    for text, own in zip(texts, owners.tolist()):
+        first[text] = min(own, first.get(text, own))
+    answers = dict(zip(first, _windows_seen(list(first), np.array(list(first.values()), np.int64))))
+    return [answers[text] | (own > first[text]) for text, own in zip(texts, owners.tolist())]
+
+
+def _windows_seen(texts: list[bytes], owners: np.ndarray) -> list[np.ndarray]:
+    """The answer of :func:`seen_before` for distinct texts."""
     sizes = np.array([len(t) for t in texts], np.int64)
     data = np.frombuffer(b"".join(texts), np.uint8)
     ends = np.cumsum(sizes)
@@ -78,11 +91,14 @@ def seen_before(texts: list[bytes], owners: np.ndarray) -> list[np.ndarray]:
     order = order[whole[order]]
     found = np.zeros(len(data), bool)
     if len(order):
-        # Neighbours with a common prefix of a window's length hold the same window.
-        same = np.ones(len(order) - 1, bool)
-        for at in (0, 8, 16, 24, 32, 40, WINDOW - 8):
-            same &= words[order[1:] + at] == words[order[:-1] + at]
-        starts = np.flatnonzero(np.concatenate([[True], ~same]))
+        # Neighbours with a common prefix of a window's length hold the same window. Most others differ in the first bytes,
+        # so each step only looks at those that agree so far.
+        same = np.arange(1, len(order))
+        for at in (WINDOW - 8, 0, 8, 16, 24, 32, 40):
+            same = same[words[order[same] + at] == words[order[same - 1] + at]]
+        new = np.ones(len(order), bool)
+        new[same] = False
+        starts = np.flatnonzero(new)
         own = np.repeat(owners, sizes)[order]
         first = np.repeat(np.minimum.reduceat(own, starts), np.diff(np.append(starts, len(order))))
         found[order] = own > first
