@@ -14,7 +14,7 @@ from firmlink.functions import LINK_THRESHOLD, clean_name, is_missing_double, si
 from firmlink.model.profit import profit_label
 from firmlink.operators.harmonize import registry_select
 from firmlink.operators.linkage import FINANCIAL_NAME, SUPPLY_NAME, link, supply_ids
-from firmlink.operators.similarity import MatchSpec, best_matches, match_keys, self_similarity_join, similarity_join
+from firmlink.operators.similarity import MatchSpec, best_matches, key_pairs, match_keys, self_similarity_join, similarity_join
 from firmlink.operators.linkage import financial_keys, supply_keys
 from firmlink.plans.linking import _review_pairs_scored, feeds, similarity_pairs
 from firmlink.sources.tables import read_table
@@ -267,14 +267,14 @@ def revenue_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 1000
     return out
 
 
-def approx_distinct_companies(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per feed and batch day: exact rows and a HyperLogLog++ estimate of distinct clean names."""
+def approx_distinct_companies(spark: SparkSession, tables_dir: str, log_entries: int = 14) -> DataFrame:
+    """Per feed and batch day: exact rows and a theta-sketch estimate of distinct clean names, exact below the sketch's size."""
     sup, fin = feeds(spark, tables_dir)
     out = None
     for feed, df, name in (("supply", sup, SUPPLY_NAME), ("financial", fin, FINANCIAL_NAME)):
         cleaned = clean_name(F.col(name))
         rows = df.select("batch_day", F.when(cleaned != "", cleaned).alias("c")).groupBy("batch_day").agg(
-            F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("c", rsd).alias("distinct_names")
+            F.count(F.lit(1)).alias("rows"), F.theta_sketch_estimate(F.theta_sketch_agg("c", log_entries)).alias("distinct_names")
         ).select(F.lit(feed).alias("feed"), "batch_day", F.col("rows").cast("long"), F.col("distinct_names").cast("long"))
         out = rows if out is None else out.unionByName(rows)
     return out
@@ -322,25 +322,31 @@ SWEEP = (0.70, 0.75, 0.80, 0.85, 0.90, 0.95)
 
 
 def link_threshold_sweep(spark: SparkSession, tables_dir: str, thresholds=SWEEP) -> DataFrame:
-    """Pairs, linked records and companies at several thresholds, from one join at the lowest."""
+    """Pairs, linked records and companies at several thresholds, from one join at the lowest.
+
+    Counted on distinct match keys: a key pair stands for the product of its records, and every record of a financial key
+    has the same best supply record, whatever the threshold.
+    """
     sup, fin = feeds(spark, tables_dir)
-    lowest = MatchSpec(threshold=min(thresholds))
+    spec = MatchSpec(threshold=min(thresholds))
     fk, sk = financial_keys(fin), supply_keys(sup)
-    pairs = similarity_join(fk, sk, lowest).cache()
-    best = best_matches(fk, sk, lowest)
-    n_sup = sup.count()
-    n_fin = fin.count()
-    per_fin = pairs.groupBy("l_pos").agg(F.max("score").alias("top"))
-    best_sup = best.select("r_pos", "score")
-    pair_counts = pairs.agg(*[F.count_if(F.col("score") > F.lit(t)).alias(f"p{i}") for i, t in enumerate(thresholds)])
-    fin_counts = per_fin.agg(*[F.count_if(F.col("top") > F.lit(t)).alias(f"f{i}") for i, t in enumerate(thresholds)])
-    sup_counts = best_sup.agg(
-        *[F.count_distinct(F.when(F.col("score") > F.lit(t), F.col("r_pos"))).alias(f"s{i}") for i, t in enumerate(thresholds)]
+    n_l = fk.groupBy(F.col("name_key").alias("l_name"), F.col("addr_key").alias("l_addr")).agg(F.count(F.lit(1)).alias("n_l"))
+    n_r = sk.groupBy(F.col("name_key").alias("r_name"), F.col("addr_key").alias("r_addr")).agg(
+        F.count(F.lit(1)).alias("n_r"), F.min("pos").alias("r_first")
     )
-    p, f, s = pair_counts.first(), fin_counts.first(), sup_counts.first()
-    pairs.unpersist()
+    pairs = key_pairs(fk, sk, spec).join(n_l, ["l_name", "l_addr"]).join(n_r, ["r_name", "r_addr"])
+    linked = [F.sum(F.when(F.col("score") > F.lit(t), F.col("n_r"))).alias(f"p{i}") for i, t in enumerate(thresholds)]
+    best = F.max(F.struct("score", (-F.col("r_first")).alias("r"))).alias("best")
+    by_key = pairs.groupBy("l_name", "l_addr", "n_l").agg(best, *linked)
+    passes = [F.col("best.score") > F.lit(t) for t in thresholds]
+    counts = by_key.agg(
+        *[F.sum(F.col("n_l") * F.col(f"p{i}")).alias(f"pairs{i}") for i in range(len(thresholds))],
+        *[F.sum(F.when(p, F.col("n_l"))).alias(f"fin{i}") for i, p in enumerate(passes)],
+        *[F.count_distinct(F.when(p, F.col("best.r"))).alias(f"sup{i}") for i, p in enumerate(passes)],
+    ).first()
+    records = sup.count() + fin.count()
     rows = [
-        (float(t), int(p[f"p{i}"]), int(f[f"f{i}"]), int(s[f"s{i}"]), int(n_sup + n_fin - f[f"f{i}"]))
+        (float(t), counts[f"pairs{i}"] or 0, counts[f"fin{i}"] or 0, counts[f"sup{i}"], records - (counts[f"fin{i}"] or 0))
         for i, t in enumerate(thresholds)
     ]
     return spark.createDataFrame(
@@ -392,8 +398,6 @@ def record_clusters(sup: DataFrame, fin: DataFrame, spec: MatchSpec = MatchSpec(
             F.col("name_key").alias(f"{prefix}_name"), F.col("addr_key").alias(f"{prefix}_addr"), F.col("node").alias(out)
         )
 
-    from firmlink.operators.similarity import key_pairs
-
     fs = key_pairs(fk, sk, spec).join(node_of(f_node, "l", "src"), ["l_name", "l_addr"]).join(
         node_of(s_node, "r", "dst"), ["r_name", "r_addr"]
     )
