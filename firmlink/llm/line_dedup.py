@@ -32,6 +32,7 @@ LEAST_CHARS = 20
 GROUP_LINES = 20_000
 #: Lines are hashed in batches of at most so many characters.
 BATCH_CHARS = 1_000_000
+LETTER_KINDS = 32
 #: Of the polynomial that hashes substrings; any large odd number will do.
 _BASE = 0xD6E8FEB86659FD93
 
@@ -83,37 +84,52 @@ def buckets(lines: Sequence[str], edits: int = EDITS) -> tuple[np.ndarray, np.nd
     return np.stack(own, axis=1), np.stack(shared, axis=1)
 
 
+def _common_start(a: str, b: str) -> int:
+    """How many characters two texts share at their start, by halving what is not yet known."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if a[low:middle] == b[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
+
+
 def within(a: str, b: str, edits: int = EDITS) -> bool:
     """True if ``edits`` insertions, deletions or substitutions turn ``a`` into ``b``.
 
-    Myers' bit-parallel columns, on what is left between the common ends, cut to the diagonal band that can matter.
+    Bit-parallel columns, cut to the diagonals that can matter: bit ``t`` of ``reach[e]`` says that ``e`` edits turn the first
+    ``j + t - edits`` characters of ``a`` into the first ``j`` of ``b``. Unlike texts leave no bit after a few characters.
     """
     if abs(len(a) - len(b)) > edits:
         return False
-    start, most = 0, min(len(a), len(b))
-    while start < most and a[start] == b[start]:
-        start += 1
-    end = 0
-    while end < most - start and a[len(a) - 1 - end] == b[len(b) - 1 - end]:
-        end += 1
-    a, b = a[start : len(a) - end], b[start : len(b) - end]
-    if not a or not b:
-        return max(len(a), len(b)) <= edits
-    where = defaultdict(int)
-    for i, c in enumerate(a):
-        where[c] |= 1 << i
-    ones, last, distance = (1 << len(a)) - 1, 1 << (len(a) - 1), len(a)
-    more, less = ones, 0
+    start = _common_start(a, b)
+    a, b = a[start:], b[start:]
+    end = _common_start(a[::-1], b[::-1])
+    a, b = a[: len(a) - end], b[: len(b) - end]
+    band = range(2 * edits + 1)
+    full = (1 << len(band)) - 1
+    reach = [((2 << e) - 1) << edits & full for e in range(edits + 1)]
     for j, c in enumerate(b):
-        match = where.get(c, 0)
-        diagonal = (((match & more) + more) ^ more) | match | less
-        up, down = less | ~(diagonal | more) & ones, more & diagonal
-        distance += bool(up & last) - bool(down & last)
-        if distance - (len(b) - 1 - j) > edits:
+        match = 0
+        for t in band:
+            if 0 <= j + t - edits < len(a) and a[j + t - edits] == c:
+                match |= 1 << t
+        before, reach = reach, [reach[0] & match]
+        for e in range(1, edits + 1):
+            reach.append((before[e] & match | before[e - 1] | before[e - 1] >> 1 | reach[e - 1] << 1) & full)
+        if not reach[-1]:
             return False
-        up, down = up << 1 | 1, down << 1
-        more, less = (down | ~(diagonal | up)) & ones, up & diagonal & ones
-    return distance <= edits
+    return bool(reach[-1] >> (len(a) - len(b) + edits) & 1)
+
+
+def letter_counts(lines: Sequence[str]) -> np.ndarray:
+    """For each line, how often characters of each of ``LETTER_KINDS`` kinds occur. One edit changes at most two counts, by one."""
+    sizes = np.array([len(line) for line in lines], np.int64)
+    codes = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32)
+    places = np.repeat(np.arange(len(sizes)) * LETTER_KINDS, sizes) + codes % LETTER_KINDS
+    return np.bincount(places, minlength=len(sizes) * LETTER_KINDS).reshape(-1, LETTER_KINDS).astype(np.int32)
 
 
 def linked(lines: Sequence[str], edits: int = EDITS) -> list[int]:
@@ -126,12 +142,13 @@ def linked(lines: Sequence[str], edits: int = EDITS) -> list[int]:
         return i
 
     own, shared = (numbers.tolist() for numbers in buckets(lines, edits))
+    counts = letter_counts(lines)
     for j in sorted(range(len(lines)), key=lambda j: len(lines[j])):
-        for bucket in set(shared[j]):
-            for i in index.get(bucket, ()):
-                # Lines that are linked already need no other proof.
-                if top(i) != top(j) and within(lines[i], lines[j], edits):
-                    root[top(j)] = top(i)
+        met = np.array(list(set().union(*(index.get(bucket, ()) for bucket in set(shared[j])))), np.int64)
+        for i in met[np.abs(counts[met] - counts[j]).sum(axis=1) <= 2 * edits].tolist():
+            # Lines that are linked already need no other proof.
+            if top(i) != top(j) and within(lines[i], lines[j], edits):
+                root[top(j)] = top(i)
         for bucket in own[j]:
             index[bucket].append(j)
     return [top(i) for i in range(len(lines))]
