@@ -11,7 +11,9 @@ all suffixes of the corpus, so strings that may repeat are brought together firs
 3. Each document drops the bytes that its repeated windows cover.
 
 Nothing is lost: all windows with one anchor have one home, and the first holder of a window is always sent.
-A passage that a third of all documents share leaves each block once.
+Inside a passage that a third of all documents share, windows leave each block once. Those across its ends differ from
+document to document but keep their anchor in it, so all of them have one home. A home that gets too much text for one task is
+not sorted: Spark groups its windows by their bytes.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ import hashlib
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlink.llm.sharing import NO_ID, answered_homes, shared_homes
@@ -30,6 +32,10 @@ from firmlink.session import materialize
 from firmlink.sources.tables import read_table
 
 BLOCK_BYTES = 6_000_000
+#: A home with more text than so many blocks is grouped window by window.
+HOME_BLOCKS = 2
+#: Long texts are cut into pieces of so many windows before the windows are listed.
+PIECE_WINDOWS = 4096
 
 
 def anchors(text: bytes) -> np.ndarray:
@@ -55,6 +61,21 @@ def _runs(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts[real], ends[real]
 
 
+def _pieces(every: int) -> Column:
+    """``data`` in overlapping pieces of ``every`` windows each, as rows of ``start`` and ``data``."""
+    places = F.sequence(F.lit(0), F.octet_length("data") - WINDOW, F.lit(every))
+    piece = lambda i: F.struct((F.col("start") + i).alias("start"), F.substring("data", i + 1, F.lit(every + WINDOW - 1)).alias("data"))
+    return F.inline(F.transform(places, piece))
+
+
+def _grouped_windows(sent: DataFrame) -> DataFrame:
+    """(row, start, end) of each window in ``sent`` that a smaller owner has too, without bringing the texts together."""
+    windows = sent.select("own", "row", _pieces(PIECE_WINDOWS)).select("own", "row", _pieces(1))
+    shared = windows.groupBy("data").agg(F.min("own").alias("first"), F.max("own").alias("last")).where("first < last")
+    found = windows.join(shared, "data").where("own > first")
+    return found.select("row", "start", (F.col("start") + WINDOW).alias("end"))
+
+
 def repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Each row of ``docs`` without the bytes that a row with a smaller id has in the same window.
 
@@ -106,11 +127,15 @@ def repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         ]
         return pd.DataFrame(out, columns=["row", "start", "end"])
 
+    sent = cut.where("home >= 0")
+    load = sent.groupBy("home").agg(F.sum(F.octet_length("data")).alias("load"))
+    heavy = F.broadcast(materialize(load.where(F.col("load") > HOME_BLOCKS * block_bytes).select("home"), "heavy"))
     spans = (
-        cut.where("home >= 0")
+        sent.join(heavy, "home", "left_anti")
         .groupBy("home")
         .applyInPandas(sort_home, "row long, start long, end long")
         .unionByName(cut.where("home < 0").select("row", "start", "end"))
+        .unionByName(_grouped_windows(sent.join(heavy, "home", "left_semi")))
         .withColumn("block", F.pmod("row", F.lit(blocks)).cast("int"))
     )
 

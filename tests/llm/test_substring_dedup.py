@@ -55,6 +55,20 @@ def test_matches_all_windows(frame, prose):
     assert S.repeated_bytes(frame([])).count() == 0
 
 
+def test_no_task_sorts_all_surroundings_of_a_common_passage(frame, prose, monkeypatch):
+    # Made-up documents that share one passage and nothing around it, but for one that copies another.
+    p, sort = prose(1, 40), S.seen_before
+    rows = [(i, prose(100 + i, 50) + p + prose(500 + i, 50)) for i in range(200)]
+    rows += [(300, prose(120, 50)[-60:] + p + prose(520, 50)[:60])]
+
+    def bounded(texts, owners):
+        assert sum(map(len, texts)) < 16_000
+        return sort(texts, owners)
+
+    monkeypatch.setattr(S, "seen_before", bounded)
+    assert answer(S.repeated_bytes(frame(rows), block_bytes=5000)) == plain(rows)
+
+
 def test_stored_documents(spark, sf_small):
     docs = spark.read.parquet(f"{sf_small}/documents.parquet")
     assert answer(S.repeated_bytes(docs, block_bytes=100_000)) == plain([tuple(r) for r in docs.select("doc_id", "text").collect()])
