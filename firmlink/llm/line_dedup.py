@@ -6,7 +6,8 @@ segments of lines as long or slightly shorter with those of its substrings that
 allows. What meets in a bucket is verified with bit-parallel edit distance.
 
 Buckets are not expanded into pairs. Each links its lines to its smallest one, connected
-components of these links hold every candidate pair, and a component is verified where its lines are.
+components of these links hold every candidate pair, and a component is verified where its lines are. Templated lines can form
+a component too large for one task; it is dealt into blocks, and each pair of blocks is verified on its own.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from firmlink.sources.tables import read_table
 EDITS = 2
 #: Shorter lines only match when equal: two edits would change too much of them.
 LEAST_CHARS = 20
-#: Components are verified together in groups of about so many lines.
+#: Components are verified together in groups of about so many lines; a larger one is split.
 GROUP_LINES = 20_000
 #: Lines are hashed in batches of at most so many characters.
 BATCH_CHARS = 1_000_000
@@ -132,8 +133,11 @@ def letter_counts(lines: Sequence[str]) -> np.ndarray:
     return np.bincount(places, minlength=len(sizes) * LETTER_KINDS).reshape(-1, LETTER_KINDS).astype(np.int32)
 
 
-def linked(lines: Sequence[str], edits: int = EDITS) -> list[int]:
-    """For each line, the number of one that stands for all lines linked to it by edits."""
+def linked(lines: Sequence[str], edits: int = EDITS, sides: np.ndarray | None = None) -> list[int]:
+    """For each line, the number of one that stands for all lines linked to it by edits.
+
+    With ``sides``, only lines of different sides are compared.
+    """
     root, index = list(range(len(lines))), defaultdict(list)
 
     def top(i: int) -> int:
@@ -145,6 +149,8 @@ def linked(lines: Sequence[str], edits: int = EDITS) -> list[int]:
     counts = letter_counts(lines)
     for j in sorted(range(len(lines)), key=lambda j: len(lines[j])):
         met = np.array(list(set().union(*(index.get(bucket, ()) for bucket in set(shared[j])))), np.int64)
+        if sides is not None:
+            met = met[sides[met] != sides[j]]
         for i in met[np.abs(counts[met] - counts[j]).sum(axis=1) <= 2 * edits].tolist():
             # Lines that are linked already need no other proof.
             if top(i) != top(j) and within(lines[i], lines[j], edits):
@@ -169,17 +175,32 @@ def line_classes(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     hubs = found.groupBy("bucket").agg(F.min("line_hash").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
     edges = found.join(hubs.hint("merge"), "bucket").where("line_hash <> hub").select("line_hash", "hub").distinct()
     candidates = materialize(connected_components(edges, "line_hash", "hub"), "candidates")
-    groups = max(1, -(-candidates.count() // GROUP_LINES))
+    sizes = candidates.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    total, largest = sizes.agg(F.coalesce(F.sum("size"), F.lit(0)), F.coalesce(F.max("size"), F.lit(0))).first()
+    groups = max(1, -(-total // GROUP_LINES))
+    # A pair of blocks has about GROUP_LINES lines.
+    large = sizes.where(F.col("size") > GROUP_LINES).select("component", F.ceil(2 * F.col("size") / GROUP_LINES).cast("int").alias("blocks"))
 
     def verify(rows: pd.DataFrame) -> pd.DataFrame:
-        hashes = rows["line_hash"].to_numpy()
-        return pd.DataFrame({"line_hash": hashes, "class": hashes[linked(rows["line"].tolist(), edits)]}).drop_duplicates("line_hash")
+        hashes, block = rows["line_hash"].to_numpy(), rows["block"].to_numpy()
+        sides = block if rows["a"].iloc[0] != rows["b"].iloc[0] else None
+        return pd.DataFrame({"line_hash": hashes, "class": hashes[linked(rows["line"].tolist(), edits, sides)]}).drop_duplicates("line_hash")
 
-    return (
+    blocks = F.coalesce("blocks", F.lit(1))
+    links = (
         nodes.join(candidates.withColumnRenamed("node", "line_hash").hint("merge"), "line_hash")
-        .groupBy(F.pmod(F.xxhash64("component"), F.lit(groups)))
+        .join(F.broadcast(large), "component", "left")
+        .withColumn("group", F.when(F.col("blocks").isNull(), F.pmod(F.xxhash64("component"), F.lit(groups))).otherwise(F.col("component")))
+        .withColumn("block", F.pmod(F.xxhash64("line_hash"), blocks).cast("int"))
+        .select("group", "block", "line_hash", "line", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+        .select("group", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"), "block", "line_hash", "line")
+        .groupBy("group", "a", "b")
         .applyInPandas(verify, "line_hash long, class long")
     )
+    if largest <= GROUP_LINES:
+        return links
+    # Lines of a split component have a link from each pair of blocks.
+    return connected_components(links, "line_hash", "class").select(F.col("node").alias("line_hash"), F.col("component").alias("class"))
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", edits: int = EDITS) -> DataFrame:

@@ -58,3 +58,19 @@ def test_repeats_match_all_pairs(frame, prose):
     got = L.repeated_lines(frame(rows).coalesce(1)).collect()
     assert Counter((r["id"], r["n_lines"], tuple(r["repeated"])) for r in got) == want
     assert L.repeated_lines(frame([])).count() == 0
+
+
+def test_no_task_verifies_a_large_component_alone(frame, prose, monkeypatch):
+    # Made-up lines from one template; some differ from another one by a single sign.
+    start, link = prose(1, 12), L.linked
+    texts = [f"{start} {prose(10 + i, 3)}" for i in range(300)]
+    rows = [(i, text) for i, text in enumerate(texts)] + [(1000 + i, text + "!") for i, text in enumerate(texts[::3])]
+
+    def bounded(lines, *rest):
+        assert len(lines) < 150
+        return link(lines, *rest)
+
+    monkeypatch.setattr(L, "GROUP_LINES", 100)
+    monkeypatch.setattr(L, "linked", bounded)
+    got = {r["id"] for r in L.repeated_lines(frame(rows)).collect() if r["repeated"]}
+    assert got == {doc for doc, _ in rows if doc >= 1000}
