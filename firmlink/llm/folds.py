@@ -12,6 +12,9 @@ def fold(id_col: str | Column, folds: int) -> Column:
     return F.coalesce(F.crc32(key.cast("binary")) % folds, F.lit(-1))
 
 
-def drawn(text: Column, share: Column | float) -> Column:
-    """True for about ``share`` of all texts, always the same ones."""
-    return F.pmod(F.xxhash64(text), F.lit(1 << 30)) < F.lit(1 << 30) * share
+def drawn(id_col: str, text: Column, share: Column | float) -> Column:
+    """True for about ``share`` of all rows, always the same ones.
+
+    Copies of a text under other ids are drawn one by one; only rows with the same id and text are drawn together.
+    """
+    return F.pmod(F.xxhash64(id_col, text), F.lit(1 << 30)) < F.lit(1 << 30) * share

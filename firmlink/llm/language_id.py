@@ -80,14 +80,14 @@ class LanguageFilter:
         return self.languages[best], float(true[best] / true.sum()) if true.sum() else 1 / len(self.languages)
 
 
-def fit_filter(rows: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageFilter:
+def fit_filter(rows: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id") -> LanguageFilter:
     """Learn which trigrams each language has from labelled rows; rows without a label are left out.
 
     Reads a sample bounded by ``ROWS_PER_LANGUAGE``. Its trigrams are counted by
     Spark, and those that a language really uses reach the filter, so a few mislabelled
     or foreign lines do no harm.
     """
-    rows = rows.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
+    rows = rows.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.col(id_col).alias("id")).dropna(subset=["lang", "text"])
     sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     languages = sorted(sizes)
     if not languages:
@@ -101,7 +101,7 @@ def fit_filter(rows: DataFrame, text_col: str = "text", lang_col: str = "lang")
                 grams, n = np.unique(np.concatenate([trigrams(t) for t in texts]), return_counts=True)
                 yield pd.DataFrame({"lang": lang, "gram": grams.astype(np.int64), "n": n})
 
-    sample = rows.where(drawn(F.col("text"), share[F.col("lang")])).select(number[F.col("lang")].alias("lang"), "text")
+    sample = rows.where(drawn("id", F.col("text"), share[F.col("lang")])).select(number[F.col("lang")].alias("lang"), "text")
     counts = sample.mapInPandas(count, "lang int, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     used = counts.join(F.broadcast(totals), "lang").withColumn("rate", F.col("n") / F.col("total"))

@@ -116,14 +116,16 @@ class QualityModel:
         return _sigmoid(self._scaled(feature_rows(texts)) @ self.weights)
 
 
-def fit_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "quality", prior: float | None = None) -> QualityModel:
+def fit_quality(
+    labelled: DataFrame, text_col: str = "text", label_col: str = "quality", prior: float | None = None, id_col: str = "doc_id"
+) -> QualityModel:
     """Fit on rows whose label is 1 (trusted), 0 or null.
 
     The positives are texts labelled 1; the unlabelled set is drawn from all rows with labels
     out of sight. Without a given ``prior``, the share of 1 among labelled rows estimates it. Where no row is
     labelled 1 there is nothing to learn, and every text scores 0.5.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).alias("label"))
+    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).alias("label"), F.col(id_col).alias("id"))
     n, good, known = rows.agg(F.count(F.lit(1)), F.sum((F.col("label") == 1).cast("long")), F.count("label")).first()
     if not good:
         return QualityModel.untrained()
@@ -134,7 +136,7 @@ def fit_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "q
         return pd.Series(list(feature_rows(texts)))
 
     def sample(part: DataFrame, size: int) -> np.ndarray:
-        kept = part.where(drawn(F.coalesce("text", F.lit("")), min(1.0, SAMPLE_ROWS / size)))
+        kept = part.where(drawn("id", F.coalesce("text", F.lit("")), min(1.0, SAMPLE_ROWS / size)))
         # Hash order makes the sum of floats, and so the model, the same on every run.
         got = kept.select(F.xxhash64("text").alias("h"), measure("text").alias("x")).toPandas().sort_values("h")
         return np.array(got["x"].tolist(), np.float32).reshape(-1, WIDTH)

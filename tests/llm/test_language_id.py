@@ -39,3 +39,11 @@ def test_filter_names_every_language_of_a_trigram():
     languages = L.LanguageFilter(many, [(0, gram), (77, gram), (129, gram)])
     found = [i for i in range(130) if all(L.LanguageFilter._bits(languages.masks[:, s], i) for s in L._slots(np.array([gram], np.uint64)))]
     assert found == [0, 77, 129]
+
+
+def test_language_of_few_texts_is_learned(frame, monkeypatch):
+    # Made-up languages that repeat one text each under many ids.
+    monkeypatch.setattr(L, "ROWS_PER_LANGUAGE", 20)
+    texts = {f"l{i}": " ".join(3 * [chr(97 + i) * 2 + chr(98 + i) + chr(99 + i)]) for i in range(8)}
+    languages = L.fit_filter(frame([(100 * k + i, text, None, lang) for k, (lang, text) in enumerate(texts.items()) for i in range(100)]))
+    assert {lang: languages.predict(text)[0] for lang, text in texts.items()} == {lang: lang for lang in texts}

@@ -33,3 +33,13 @@ def test_nothing_to_learn_from(frame):
     for rows in ([], [(1, "a")]):
         model = Q.fit_quality(frame(rows).withColumn("quality", F.lit(0)))
         assert list(model.score(["a", None])) == [0.5, 0.5]
+
+
+def test_sample_stays_bounded_with_many_copies(frame, prose, monkeypatch):
+    # Made-up texts, one at a time under a thousand ids.
+    sizes = []
+    monkeypatch.setattr(Q, "SAMPLE_ROWS", 100)
+    monkeypatch.setattr(Q, "QualityModel", lambda positive, unlabelled, prior: sizes.extend([len(positive), len(unlabelled)]))
+    for k in range(4):
+        Q.fit_quality(frame([(i, prose(k, 20)) for i in range(1000)]).withColumn("quality", F.lit(1)))
+    assert len(sizes) == 8 and all(60 < n < 140 for n in sizes)
