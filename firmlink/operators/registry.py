@@ -159,7 +159,7 @@ STABLE_KEY = "company_key"
 
 
 def company_key(name: Column, address: Column) -> Column:
-    """A content-derived company key: SHA-256 of the cleaned name and simplified address.
+    """A content-derived company key: SHA-256 of the cleaned name and simplified address; null without a name.
 
     Records that are the same company by cleaned name and simplified address
     share it whatever their position in a feed, so it does not drift when a
@@ -167,38 +167,43 @@ def company_key(name: Column, address: Column) -> Column:
     """
     from firmlink.functions import simplify_address
 
-    return F.sha2(F.concat_ws("\u0001", clean_name(name), simplify_address(address)), 256)
+    cleaned = clean_name(name)
+    return F.when(F.trim(cleaned) != "", F.sha2(F.concat_ws("\u0001", cleaned, simplify_address(address)), 256))
 
 
-def upsert_on_stable_key(target: DataFrame, batch: DataFrame, key: str = STABLE_KEY) -> DataFrame:
-    """Merge ``batch`` into ``target`` on the company key; returns the registry with a key column.
+def upsert_on_stable_key(target: DataFrame, batch: DataFrame, key: Column, key_col: str = STABLE_KEY) -> tuple[DataFrame, DataFrame]:
+    """Merge ``batch`` into ``target`` on the caller's ``key``, an expression over the columns of both.
 
-    Within the batch, the row with the lowest corporate_id stands for each key.
-    A key already in the target keeps the target's smallest id for it, and its
-    row is replaced whole (every target row of that key gives way to the one
-    batch row). A new key gets a new id after the largest target id, in batch
-    id order. Target rows of keys absent from the batch are kept.
+    Returns the registry with the key as ``key_col``, and the quarantine: the batch rows that the key cannot
+    place, whole, with a ``reason``. These are rows whose key is empty, or held by several rows of the
+    batch or of the target. Every other batch row replaces the target row of its key and takes its id, or gets a
+    new id after the largest target id, in batch id order. All other target rows are kept.
     """
-    fields = [c for c in REGISTRY_COLUMNS if c != KEY]
-    t = registry_select(target).withColumn(key, company_key(F.col("corporate_name"), F.col("address")))
-    b = registry_select(batch).withColumn(key, company_key(F.col("corporate_name"), F.col("address")))
-    chosen = materialize(
-        b.groupBy(key).agg(F.min_by(F.struct(*fields), F.col(KEY)).alias("r"), F.min(KEY).alias("batch_id")),
-        "stable-upsert-batch",
-    )
-    known = t.groupBy(key).agg(F.min(KEY).alias("known_id"))
-    rows = chosen.join(known, key, "left")
-    top = t.agg(F.max(KEY).alias("m")).first()["m"]
-    start = int(top) + 1 if top is not None else 1
     from firmlink.operators.ordering import dense_positions
 
-    new_ids = dense_positions(
-        rows.where(F.col("known_id").isNull()).select(key, "batch_id"), ["batch_id"], out_col="new_id", start=start
+    typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in REGISTRY_SCHEMA.fields]
+    t = target.select(*typed, key.cast("string").alias(key_col))
+    b = batch.select(*typed, key.cast("string").alias(key_col))
+    known = t.groupBy(key_col).agg(F.min(KEY).alias("known_id"), F.count(F.lit(1)).alias("n_known"))
+    repeats = b.groupBy(key_col).agg(F.count(F.lit(1)).alias("n_batch"))
+    reason = (
+        F.when(F.coalesce(F.trim(key_col), F.lit("")) == "", "empty key")
+        .when(F.col("n_batch") > 1, "key repeated in the batch")
+        .when(F.col("n_known") > 1, "key repeated in the registry")
     )
-    placed = rows.join(new_ids.select(key, "new_id"), key, "left").select(
-        F.coalesce("known_id", "new_id").alias(KEY), *[F.col(f"r.{c}").alias(c) for c in fields], key
+    judged = materialize(
+        b.join(repeats, key_col, "left").join(known, key_col, "left").withColumn("reason", reason), "stable-upsert-batch"
     )
-    kept = t.join(chosen.select(key), key, "left_anti")
-    cols = REGISTRY_COLUMNS + [key]
-    typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in REGISTRY_SCHEMA.fields]
-    return kept.select(*cols).unionByName(placed.select(*typed, key))
+    cols = REGISTRY_COLUMNS + [key_col]
+    rows = judged.where("reason IS NULL")
+    top = t.agg(F.max(KEY).alias("m")).first()["m"]
+    new_ids = dense_positions(
+        rows.where("known_id IS NULL").select(key_col, F.col(KEY).alias("batch_id")),
+        ["batch_id"],
+        out_col="new_id",
+        start=int(top) + 1 if top is not None else 1,
+    )
+    placed = rows.join(new_ids.select(key_col, "new_id"), key_col, "left").withColumn(KEY, F.coalesce("known_id", "new_id"))
+    kept = t.join(rows.select(key_col), key_col, "left_anti")
+    registry = kept.select(*cols).unionByName(placed.select(*cols).withColumn(KEY, F.col(KEY).cast(REGISTRY_SCHEMA[KEY].dataType)))
+    return registry, judged.where("reason IS NOT NULL").select(*cols, "reason")

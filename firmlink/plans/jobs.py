@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlink.model import profit as M
@@ -149,15 +149,18 @@ def registry_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.upsert(spark, name, root, harmonized(spark, tables_dir))
 
 
-def registry_upsert_stable_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert the harmonized batch into the registry on the content-derived company key.
+def registry_upsert_stable_key(spark: SparkSession, tables_dir: str, key: Column | None = None) -> DataFrame:
+    """Upsert the harmonized batch into the registry on a stable company key, by default that of name and address.
 
-    The merged registry is written to a fresh folder and read back.
+    The merged registry and the quarantine are written to a fresh folder and read back as one table: quarantined
+    companies have a ``reason`` and keep their batch id.
     """
     out = fresh_dir(spark, "registry-stable")
-    merged = R.upsert_on_stable_key(read_table(spark, tables_dir, "registry_snapshot"), harmonized(spark, tables_dir))
-    merged.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    key = R.company_key(F.col("corporate_name"), F.col("address")) if key is None else key
+    merged, quarantine = R.upsert_on_stable_key(read_table(spark, tables_dir, "registry_snapshot"), harmonized(spark, tables_dir), key)
+    merged.write.parquet(f"{out}/registry")
+    quarantine.write.parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/registry").unionByName(spark.read.parquet(f"{out}/quarantine"), allowMissingColumns=True)
 
 
 def registry_upsert_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
