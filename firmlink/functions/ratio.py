@@ -1,20 +1,25 @@
-"""Indel similarity of two string columns.
+"""Indel similarity of strings, for many pairs at once.
 
 ratio(a, b) = 2 * LCS(a, b) / (len(a) + len(b)) over Unicode code points, with
 two empty strings giving 1.0. Spark has no longest-common-subsequence
-function, so the LCS length comes from an Arrow-batched pandas UDF running the
+function, so LCS lengths come from Arrow-batched pandas UDFs running the
 bit-parallel algorithm of Allison and Dix (1986) in the form given by Hyyrö
-(2004); the ratio itself is JVM arithmetic.
-
-Call these only on pairs that survived the cheap JVM-side candidate filters of
-the similarity join; the UDF is the slow path.
+(2004). :func:`lcs_lengths` runs it for all pairs of a batch together: each step is
+one array operation on 64-bit words, a word for each pair.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+WORD = 64
+PAIRS_AT_ONCE = 1 << 14
 
 
 def lcs_length(a: str, b: str) -> int:
@@ -40,51 +45,68 @@ def lcs_length(a: str, b: str) -> int:
     return len(a) - v.bit_count()
 
 
-def _make_lcs_udf():
-    # Self-contained so executors can unpickle it without importing this package.
-    def lcs(a: str, b: str) -> int:
-        if not a or not b:
-            return 0
-        if a == b:
-            return len(a)
-        if len(a) < len(b):
-            a, b = b, a
-        masks = {}
-        bit = 1
-        for ch in a:
-            masks[ch] = masks.get(ch, 0) | bit
-            bit <<= 1
-        full = bit - 1
-        v = full
-        for ch in b:
-            m = masks.get(ch)
-            if m:
-                u = v & m
-                v = ((v + u) | (v - u)) & full
-        return len(a) - v.bit_count()
-
-    @F.pandas_udf("int")
-    def lcs_udf(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series(
-            [lcs(x if x is not None else "", y if y is not None else "") for x, y in zip(a, b)],
-            dtype="int32",
-        )
-
-    # LCS is a pure function; marking it nondeterministic only stops the
-    # optimizer from copying the call into a pushed-down filter, which would
-    # run the Python work twice.
-    return lcs_udf.asNondeterministic()
-
-
-_LCS_UDF = None
+def _letters(strings: Sequence[str]) -> np.ndarray:
+    """The strings' code points, one row each, filled up with 0; only the first 64 of each."""
+    width = max(1, min(WORD, max(map(len, strings), default=0)))
+    return np.array(strings, dtype=f"U{width}").view(np.uint32).reshape(len(strings), width)
+
+
+def lcs_lengths(left: Sequence[str], right: Sequence[str], i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """LCS lengths of the pairs ``left[i[k]]``, ``right[j[k]]``.
+
+    Fastest when the pairs are sorted by the length of the right string. Pairs with a string of more than 64
+    letters, or with a zero character, are compared one by one.
+    """
+    out = np.zeros(len(i), np.int64)
+    if not len(i):
+        return out
+    patterns, texts = _letters(left), _letters(right)
+    alphabet, places = np.unique(patterns, return_inverse=True)
+    places = places.reshape(patterns.shape)
+    width = len(alphabet) + 1  # the last column stands for letters that no pattern has
+    masks = np.zeros((len(left), width), np.uint64)
+    for k in range(patterns.shape[1]):
+        masks[np.arange(len(left)), places[:, k]] |= np.uint64(1 << k)
+    if alphabet[0] == 0:
+        masks[:, 0] = 0
+    masks = masks.ravel()
+    column = np.minimum(np.searchsorted(alphabet, texts), len(alphabet) - 1)
+    column = np.ascontiguousarray(np.where(alphabet[column] == texts, column, width - 1).T)
+    sizes = np.fromiter(map(len, right), np.int64, len(right))
+    for start in range(0, len(i), PAIRS_AT_ONCE):
+        some = slice(start, start + PAIRS_AT_ONCE)
+        row, text = i[some] * width, j[some]
+        v = np.full(len(row), np.iinfo(np.uint64).max, np.uint64)
+        for k in range(min(WORD, int(sizes[text].max()))):
+            u = v & masks.take(row + column[k].take(text))
+            v = (v + u) | (v - u)
+        out[some] = np.bitwise_count(~v)
+    odd_left = np.fromiter((len(s) > WORD or "\0" in s for s in left), bool, len(left))
+    odd_right = np.fromiter((len(s) > WORD or "\0" in s for s in right), bool, len(right))
+    for k in np.flatnonzero(odd_left[i] | odd_right[j]):
+        out[k] = lcs_length(left[i[k]], right[j[k]])
+    return out
+
+
+def ratios(left: Sequence[str], right: Sequence[str], i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Indel ratios of the pairs ``left[i[k]]``, ``right[j[k]]``."""
+    total = np.fromiter(map(len, left), np.int64, len(left))[i] + np.fromiter(map(len, right), np.int64, len(right))[j]
+    return np.where(total == 0, 1.0, 2.0 * lcs_lengths(left, right, i, j) / np.maximum(total, 1))
+
+
+@F.pandas_udf(T.IntegerType())
+def _lcs_udf(a: pd.Series, b: pd.Series) -> pd.Series:
+    i, left = pd.factorize(a)
+    j, right = pd.factorize(b)
+    return pd.Series(lcs_lengths(list(left), list(right), i, j), dtype="int32")
 
 
 def lcs_col(a: Column, b: Column) -> Column:
     """LCS length of two string columns (NULL taken as '')."""
-    global _LCS_UDF
-    if _LCS_UDF is None:
-        _LCS_UDF = _make_lcs_udf()
-    return _LCS_UDF(F.coalesce(a, F.lit("")), F.coalesce(b, F.lit("")))
+    # LCS is a pure function; marking it nondeterministic only stops the
+    # optimizer from copying the call into a pushed-down filter, which would
+    # run the Python work twice.
+    return _lcs_udf.asNondeterministic()(F.coalesce(a, F.lit("")), F.coalesce(b, F.lit("")))
 
 
 def ratio_from_lcs(lcs: Column, len_a: Column, len_b: Column) -> Column:

@@ -1,39 +1,45 @@
-"""Exact similarity (theta) join of two record tables on the weighted Indel score.
+"""Exact similarity join of two record tables on the weighted Indel score.
 
 score = name_weight * ratio(name) + address_weight * ratio(address), and a pair
-qualifies when score > max(threshold, 0). Scoring every pair is quadratic, so
-the join is planned as DataFrame steps that never lose a qualifying pair:
-
-1. Records are reduced to distinct (name, address) keys and names to distinct
-   values, so repeated firms (one firm may hold a third of a feed) cost one key.
-2. The threshold implies a minimum name ratio ``s``. Names are cut into
-   numbered q-grams (bigrams when s > 2/3, otherwise single characters behind a
-   sentinel), ordered rarest first, and each name keeps only the prefix that the
-   q-gram count bound (Gravano et al. 2001) makes necessary. Two names that can
-   reach ratio ``s`` share a prefix token (prefix filter, Chaudhuri et al. 2006),
-   so candidates come from an equi-join on tokens that Spark shuffles or
-   broadcasts as it sees fit.
-3. Survivors pass a length bound and Spark's bounded Levenshtein distance
-   (Levenshtein never exceeds the Indel distance) inside the JVM; only the rest
-   reach the exact LCS computed in an Arrow-batched UDF.
-4. Address ratios are computed once per distinct address pair among the
-   surviving key pairs, the score is formed in double arithmetic and compared
-   without rounding, and key pairs are joined back to records.
+qualifies when score > max(threshold, 0). No qualifying pair is lost:
+
+1. Records are reduced to distinct (name, address) keys, so a repeated firm (one
+   may hold a third of a feed) costs one key.
+2. The threshold implies a least ratio of the name, and so how far the lengths of two
+   names may differ. Keys are dealt into blocks of bounded size in the order of their name
+   length, and a block is only brought together with blocks of fitting lengths.
+3. Two blocks are compared in bulk, with array operations. 64-bit signatures of the letters
+   of names and addresses give an upper bound of the score for a few nanoseconds a pair; only
+   what is left gets its exact ratios. Only qualifying pairs leave the task.
+
+The work still grows with the square of the distinct keys, but in tasks of equal size and with nothing
+shuffled but the keys. Sharing a rare letter pair, the usual filter before such a comparison, is no help at these
+thresholds: most pairs of names pass it, and each costs a shuffled row.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from firmlink.functions import ADDRESS_WEIGHT, LINK_THRESHOLD, NAME_WEIGHT, clean_name, simplify_address
-from firmlink.functions.ratio import lcs_col, ratio_from_lcs
+from firmlink.functions.ratio import lcs_col, ratio_from_lcs, ratios
 from firmlink.session import materialize
 
 # Slack that keeps every float-derived bound on the safe (looser) side.
 _EPS = 1e-9
+#: Keys in a block; two blocks are one task's work at a time.
+BLOCK_KEYS = 2048
+#: Pairs of blocks are spread over so many tasks at most.
+MOST_TASKS = 20_000
+#: Pairs whose exact ratio is worked out at once.
+PAIRS_HELD = 500_000
 
 
 @dataclass(frozen=True)
@@ -79,103 +85,6 @@ def match_keys(
     )
 
 
-def _ranked_tokens(values: DataFrame, q: int, universe: DataFrame | None = None) -> DataFrame:
-    """(value, vlen, token, rank): the numbered q-grams of each value, rarest first.
-
-    ``q`` is 2 (bigrams of the value padded at both ends) or 1 (characters behind
-    a sentinel). Either way a value of length n has n + 1 tokens. Token
-    frequencies are counted over ``universe`` (default ``values``), which fixes
-    one global order for every value.
-    """
-    padded = "concat('\\u0001', value, '\\u0002')" if q == 2 else "concat('\\u0001', value)"
-
-    def tokens(df: DataFrame) -> DataFrame:
-        grams = df.select(
-            "value",
-            F.length("value").alias("vlen"),
-            F.posexplode(
-                F.expr(f"transform(sequence(1, length({padded}) - {q - 1}), i -> substring({padded}, i, {q}))")
-            ).alias("pos", "gram"),
-        )
-        # Number repeated grams so that the token multiset becomes a set.
-        occurrence = Window.partitionBy("value", "gram").orderBy("pos")
-        return grams.select(
-            "value",
-            "vlen",
-            F.concat("gram", F.lit("\u0003"), F.row_number().over(occurrence).cast("string")).alias("token"),
-        )
-
-    base = universe if universe is not None else values
-    freq = tokens(base).groupBy("token").agg(F.count(F.lit(1)).alias("freq"))
-    by_rarity = Window.partitionBy("value").orderBy("freq", "token")
-    return (
-        tokens(values)
-        .join(freq, "token")
-        .select("value", "vlen", "token", F.row_number().over(by_rarity).alias("rank"))
-    )
-
-
-def _prefix_len(vlen: Column, s: Column, q: int) -> Column:
-    """How many rarest tokens a value of length ``vlen`` must keep at ratio bound ``s``.
-
-    A pair reaching ratio s shares more than 1 + len*(3s-2)/(2-s) numbered bigrams
-    (for s > 2/3), or more than 1 + len*s/(2-s) sentinel-led characters, where
-    len is the length of either string; the prefix is (len + 1) - shared + 1.
-    """
-    per_char = (F.lit(3.0) * s - F.lit(2.0)) / (F.lit(2.0) - s) if q == 2 else s / (F.lit(2.0) - s)
-    need = F.floor(F.lit(1.0) + vlen * per_char - F.lit(_EPS)) + 1
-    return F.greatest(vlen + 2 - need, F.lit(1))
-
-
-def _verify(cand: DataFrame, s: Column) -> DataFrame:
-    """Exact ratio of candidate pairs (l_value, r_value, l_len, r_len) kept when > s.
-
-    Length and bounded-Levenshtein tests run first inside the JVM; Levenshtein
-    distance never exceeds the Indel distance, so neither test drops a pair.
-    """
-    total = F.col("l_len") + F.col("r_len")
-    cand = cand.where(F.lit(2.0) * F.least("l_len", "r_len") > s * total - F.lit(_EPS))
-    dmax = F.floor((F.lit(1.0) - s) * total + F.lit(_EPS)).cast("int")
-    cand = cand.withColumn("__dmax", dmax).where(F.expr("levenshtein(l_value, r_value, __dmax)") >= 0)
-    ratio = ratio_from_lcs(lcs_col(F.col("l_value"), F.col("r_value")), F.col("l_len"), F.col("r_len"))
-    return cand.drop("__dmax").withColumn("ratio", ratio).where(F.col("ratio") > s - F.lit(_EPS))
-
-
-def _q_for(s: float) -> int:
-    return 2 if s > 2.0 / 3.0 + _EPS else 1
-
-
-def ratio_pairs(
-    left_values: DataFrame,
-    right_values: DataFrame,
-    min_ratio: float,
-    self_join: bool = False,
-) -> DataFrame:
-    """Distinct value pairs (l_value, r_value, ratio) with ratio > min_ratio, exactly.
-
-    Both inputs have one string column ``value`` (NULL-free). With ``self_join``
-    the two inputs are the same table and each unordered pair is returned once
-    with l_value <= r_value, identical values included.
-    """
-    s = max(min_ratio - _EPS, 0.0)
-    if s <= 0.0:
-        raise ValueError("the threshold does not bound the ratio; the join would be all pairs")
-    q = _q_for(s)
-    lv = left_values.select("value").distinct()
-    rv = lv if self_join else right_values.select("value").distinct()
-    universe = lv if self_join else lv.unionByName(rv).distinct()
-    plen = _prefix_len(F.col("vlen"), F.lit(s), q)
-    lt = _ranked_tokens(lv, q, universe).where(F.col("rank") <= plen)
-    rt = lt if self_join else _ranked_tokens(rv, q, universe).where(F.col("rank") <= plen)
-    cand = lt.select(F.col("value").alias("l_value"), F.col("vlen").alias("l_len"), "token").join(
-        rt.select(F.col("value").alias("r_value"), F.col("vlen").alias("r_len"), "token"), "token"
-    )
-    if self_join:
-        cand = cand.where(F.col("l_value") <= F.col("r_value"))
-    cand = cand.select("l_value", "r_value", "l_len", "r_len").distinct()
-    return _verify(cand, F.lit(s)).select("l_value", "r_value", "ratio")
-
-
 def _plain_ratio_pairs(pairs: DataFrame, l_col: str, r_col: str, out: str) -> DataFrame:
     """Exact ratio for each distinct (l_col, r_col) pair of ``pairs``."""
     distinct = pairs.select(l_col, r_col).distinct()
@@ -184,99 +93,107 @@ def _plain_ratio_pairs(pairs: DataFrame, l_col: str, r_col: str, out: str) -> Da
     )
 
 
-def _score(spec: MatchSpec) -> Column:
-    return F.lit(float(spec.name_weight)) * F.col("name_ratio") + F.lit(float(spec.address_weight)) * F.col(
-        "address_ratio"
-    )
+@F.pandas_udf(T.LongType())
+def _signature(strings: pd.Series) -> pd.Series:
+    """64 bits for each string: one for each letter, told apart by how often it came before.
 
-
-# Name-bound bands: right keys keep one prefix per band their address takes part in.
-NAME_BOUND_BANDS = (0.80, 0.85, 0.90, 0.95)
-
-
-def _band_edges(floor: float) -> list[float]:
-    """Ascending band lower edges, starting at ``floor``."""
-    return [floor] + [e for e in NAME_BOUND_BANDS if e > floor + _EPS]
-
-
-def _band_index(s: Column, edges: list[float]) -> Column:
-    """Index of the largest edge not above ``s``."""
-    out = F.lit(0)
-    for i, e in enumerate(edges[1:], start=1):
-        out = F.when(s >= F.lit(e), F.lit(i)).otherwise(out)
-    return out
-
-
-def _name_pairs_in_address_blocks(lk: DataFrame, rk: DataFrame, spec: MatchSpec, self_join: bool) -> DataFrame:
-    """Key pairs found by blocking on compatible addresses, then on name tokens.
-
-    An address pair with ratio a leaves the names a bound
-    s(a) = (cutoff - address_weight*a)/name_weight, so the name prefix of each
-    left key depends on the address pair it is probed under. Address pairs are
-    grouped into bands of that bound; a right key keeps, per band its address
-    takes part in, the prefix of the band's lowest bound, which never exceeds
-    the bound of any pair in the band. Identical addresses (a = 1) form the
-    loosest band and the probe stays inside one address, so most of the work
-    is blocked by address.
+    Every bit in which two signatures differ stands for a letter that only one string has, so their number never exceeds
+    the Indel distance.
     """
-    addr = ratio_pairs(
-        lk.select(F.col("l_addr").alias("value")),
-        rk.select(F.col("r_addr").alias("value")),
-        spec.min_ratio("address"),
-        self_join=self_join,
-    ).select(F.col("l_value").alias("l_addr"), F.col("r_value").alias("r_addr"), F.col("ratio").alias("address_ratio"))
-    # Used by the left probes and the right bands alike: compute it once.
-    addr = materialize(addr, "address-pairs")
-    wn, wa, cut = float(spec.name_weight), float(spec.address_weight), spec.cutoff
-    loosest = (cut - wa) / wn - _EPS
-    if loosest <= 0.0:
-        raise ValueError("the threshold does not bound the name ratio; the join would be all pairs")
-    name_bound = (F.lit(cut) - F.lit(wa) * F.col("address_ratio")) / F.lit(wn) - F.lit(_EPS)
-    # Bigrams need a bound above 2/3, so weaker address pairs probe with characters.
-    qs = [2] if loosest > 2.0 / 3.0 + _EPS else [1, 2]
-    names_l = lk.select(F.col("l_name").alias("value")).distinct()
-    names_r = names_l if self_join else rk.select(F.col("r_name").alias("value")).distinct()
-    universe = names_l if self_join else names_l.unionByName(names_r).distinct()
-    probes = lk.join(addr, "l_addr").withColumn("s_name", name_bound)
-    q_of_pair = F.when(F.col("s_name") > F.lit(2.0 / 3.0 + _EPS), F.lit(2)).otherwise(F.lit(1))
-    probes = probes.withColumn("q", q_of_pair if len(qs) == 2 else F.lit(2))
-    cands = []
-    for q in qs:
-        edges = _band_edges(max(loosest, 2.0 / 3.0) if q == 2 else loosest)
-        band_floor = F.element_at(F.array(*[F.lit(e) for e in edges]), F.col("band") + 1)
-        toks = materialize(_ranked_tokens(names_l, q, universe), "name-tokens")
-        rtoks = toks if self_join else materialize(_ranked_tokens(names_r, q, universe), "name-tokens")
-        q_probes = probes.where(F.col("q") == q).withColumn("band", _band_index(F.col("s_name"), edges))
-        left = (
-            q_probes.join(toks.withColumnRenamed("value", "l_name"), "l_name")
-            .where(F.col("rank") <= _prefix_len(F.col("vlen"), F.col("s_name"), q))
-            .select(
-                "l_name", "l_addr", "r_addr", "band", "address_ratio", "s_name", F.col("vlen").alias("l_len"), "token"
-            )
-        )
-        bands = q_probes.select("r_addr", "band").distinct()
-        right = (
-            rk.join(bands, "r_addr")
-            .join(rtoks.withColumnRenamed("value", "r_name"), "r_name")
-            .where(F.col("rank") <= _prefix_len(F.col("vlen"), band_floor, q))
-            .select("r_name", "r_addr", "band", F.col("vlen").alias("r_len"), "token")
-        )
-        cands.append(left.join(right, ["r_addr", "band", "token"]).drop("token", "band"))
-    cand = cands[0] if len(cands) == 1 else cands[0].unionByName(cands[1])
-    if self_join:
-        cand = cand.where((F.col("l_addr") < F.col("r_addr")) | (F.col("l_name") <= F.col("r_name")))
-    cand = cand.distinct()
-    checked = _verify(
-        cand.withColumnRenamed("l_name", "l_value").withColumnRenamed("r_name", "r_value"), F.col("s_name")
-    )
-    return checked.select(
-        F.col("l_value").alias("l_name"),
-        "l_addr",
-        F.col("r_value").alias("r_name"),
-        "r_addr",
-        F.col("ratio").alias("name_ratio"),
-        "address_ratio",
-    )
+    out = np.zeros(len(strings), np.uint64)
+    for n, string in enumerate(strings):
+        bits, seen = 0, {}
+        for letter in string:
+            seen[letter] = nth = seen.get(letter, 0) + 1
+            bits |= 1 << ((ord(letter) * 7 + nth * 29) % 64)
+        out[n] = bits
+    return pd.Series(out.view(np.int64))
+
+
+def _bits(marks: pd.Series) -> np.ndarray:
+    """Signatures as unsigned words: bits of signed ones would be counted without their sign."""
+    return marks.to_numpy(np.int64).view(np.uint64)
+
+
+def _compared(left: pd.DataFrame, right: pd.DataFrame, spec: MatchSpec, lead: str, once: bool) -> Iterator[pd.DataFrame]:
+    """All qualifying pairs of two blocks; ``once`` keeps one of (a, b) and (b, a)."""
+    other = "addr" if lead == "name" else "name"
+    right = right.iloc[np.argsort(right[lead].str.len(), kind="stable")]
+    ls, rs = left[lead].tolist(), right[lead].tolist()
+    (l_codes, l_other), (r_codes, r_other) = pd.factorize(left[other]), pd.factorize(right[other])
+    bound = spec.min_ratio(lead) - _EPS
+    sizes = np.fromiter(map(len, rs), np.int64, len(rs))
+    other_sizes = right[other].str.len().to_numpy(np.int64)
+    marks, other_marks = (_bits(right[f"{c}_mark"]) for c in (lead, other))
+    weights = {"name": spec.name_weight, "addr": spec.address_weight}
+
+    def scored(i: np.ndarray, j: np.ndarray) -> pd.DataFrame:
+        by_size = np.argsort(j, kind="stable")
+        i, j = i[by_size], j[by_size]
+        first = ratios(ls, rs, i, j)
+        keep = first > bound
+        i, j, first = i[keep], j[keep], first[keep]
+        # The other field repeats: compare each pair of its values once.
+        pairs, at = np.unique(l_codes[i] * len(r_other) + r_codes[j], return_inverse=True)
+        second = ratios(list(l_other), list(r_other), *np.divmod(pairs, len(r_other)))[at]
+        name, addr = (first, second) if lead == "name" else (second, first)
+        score = spec.name_weight * name + spec.address_weight * addr
+        keep = score > spec.cutoff
+        found = {f"l_{c}": left[c].to_numpy()[i[keep]] for c in ("name", "addr")}
+        found |= {f"r_{c}": right[c].to_numpy()[j[keep]] for c in ("name", "addr")}
+        out = pd.DataFrame(found | {"name_ratio": name[keep], "address_ratio": addr[keep], "score": score[keep]})
+        if once and left["block"].iat[0] == right["block"].iat[0]:
+            out = out[[(a, b) <= (c, d) for a, b, c, d in zip(out["l_name"], out["l_addr"], out["r_name"], out["r_addr"])]]
+        return out
+
+    i, j, held = [], [], 0
+    lefts = zip(ls, left[other].tolist(), _bits(left[f"{lead}_mark"]), _bits(left[f"{other}_mark"]))
+    for n, (string, other_string, mark, other_mark) in enumerate(lefts):
+        size = len(string)
+        some = slice(*np.searchsorted(sizes, [size * bound / (2 - bound) - _EPS, size * (2 - bound) / bound + _EPS]))
+        far = np.bitwise_count(marks[some] ^ mark)
+        total = sizes[some] + size
+        near = np.flatnonzero(far <= (1 - bound) * total + _EPS)
+        most = weights[lead] * (1 - far[near] / np.maximum(total[near], 1))
+        near += some.start
+        other_far = np.bitwise_count(other_marks[near] ^ other_mark)
+        most += weights[other] * (1 - other_far / np.maximum(other_sizes[near] + len(other_string), 1))
+        near = near[most > spec.cutoff - _EPS]
+        i.append(np.full(len(near), n))
+        j.append(near)
+        held += len(near)
+        if held > PAIRS_HELD or n == len(ls) - 1:
+            yield scored(np.concatenate(i), np.concatenate(j))
+            i, j, held = [], [], 0
+
+
+def _dealt(keys: DataFrame, lead: str) -> tuple[DataFrame, list[tuple[int, int, int]]]:
+    """Keys with their ``size`` and ``block``; and for each size its first and last block, in order.
+
+    A size with many keys has blocks of its own; small ones share one.
+    """
+    keys = keys.select("name", "addr", *[_signature(c).alias(f"{c}_mark") for c in ("name", "addr")])
+    keys = keys.withColumn("size", F.length(lead))
+    counts = keys.groupBy("size").count().orderBy("size").collect()  # a row for each name length
+    blocks, before = [], 0
+    for size, count in counts:
+        blocks.append((size, before // BLOCK_KEYS, (before + count - 1) // BLOCK_KEYS))
+        before += count
+    table = keys.sparkSession.createDataFrame(blocks or [(0, 0, 0)], "size int, first long, last long")
+    spread = F.pmod(F.xxhash64("name", "addr"), F.col("last") - F.col("first") + 1)
+    return keys.join(table, "size").withColumn("block", F.col("first") + spread).drop("first", "last"), blocks
+
+
+def _meeting(keys: DataFrame, blocks: list[tuple[int, int, int]], bound: float, name: str) -> DataFrame:
+    """Each key once for every block of the other side (``blocks``) whose sizes fit its own, as column ``name``."""
+    sizes = [r["size"] for r in keys.select("size").distinct().collect()]
+    rows = []
+    for size in sizes:
+        fits = [b for b in blocks if size * bound / (2 - bound) - _EPS <= b[0] <= size * (2 - bound) / bound + _EPS]
+        if fits:
+            rows.append((size, fits[0][1], fits[-1][2]))
+    table = keys.sparkSession.createDataFrame(rows or [(-1, 0, 0)], "size int, first long, last long")
+    return keys.join(table, "size").withColumn(name, F.explode(F.sequence("first", "last"))).drop("first", "last", "size")
 
 
 def key_pairs(
@@ -288,64 +205,45 @@ def key_pairs(
     r_name, r_addr, name_ratio, address_ratio, score. With ``self_join`` each
     unordered key pair appears once.
 
-    When the address must reach a positive ratio, keys are blocked on address
-    pairs first; otherwise (for example name-only weights) on names alone.
+    Blocks are dealt by the field that must be more alike, the name for the usual weights.
     """
+    bounds = {
+        "name": spec.min_ratio("name") if spec.name_weight > 0 else 0.0,
+        "addr": spec.min_ratio("address") if spec.address_weight > 0 else 0.0,
+    }
+    lead = max(bounds, key=bounds.get)
+    bound = bounds[lead] - _EPS
+    if bound <= 0:
+        raise ValueError("the threshold and weights do not bound the score; every pair would qualify or need scoring")
     # Distinct keys feed every later step; standardising is regex work, so do it once.
-    lk = materialize(
-        left_keys.select(F.col("name_key").alias("l_name"), F.col("addr_key").alias("l_addr")).distinct(), "keys"
-    )
-    rk = (
-        lk.select(F.col("l_name").alias("r_name"), F.col("l_addr").alias("r_addr"))
-        if self_join
-        else materialize(
-            right_keys.select(F.col("name_key").alias("r_name"), F.col("addr_key").alias("r_addr")).distinct(), "keys"
-        )
-    )
-    wn, wa = float(spec.name_weight), float(spec.address_weight)
-    s_addr = spec.min_ratio("address") if wa > 0 else 0.0
-    s_name = spec.min_ratio("name") if wn > 0 else 0.0
-    if wn > 0 and wa > 0 and s_addr > _EPS:
-        pairs = _name_pairs_in_address_blocks(lk, rk, spec, self_join)
-    elif s_name > _EPS:
-        names = ratio_pairs(
-            lk.select(F.col("l_name").alias("value")),
-            rk.select(F.col("r_name").alias("value")),
-            s_name,
-            self_join=self_join,
-        ).select(F.col("l_value").alias("l_name"), F.col("r_value").alias("r_name"), F.col("ratio").alias("name_ratio"))
-        pairs = names.join(lk, "l_name").join(rk, "r_name")
-        if self_join:
-            pairs = pairs.where((F.col("l_name") < F.col("r_name")) | (F.col("l_addr") <= F.col("r_addr")))
-        if wa != 0:
-            pairs = pairs.join(_plain_ratio_pairs(pairs, "l_addr", "r_addr", "address_ratio"), ["l_addr", "r_addr"])
-        else:
-            pairs = pairs.withColumn("address_ratio", F.lit(None).cast("double"))
-    elif s_addr > _EPS:
-        addrs = ratio_pairs(
-            lk.select(F.col("l_addr").alias("value")),
-            rk.select(F.col("r_addr").alias("value")),
-            s_addr,
-            self_join=self_join,
-        ).select(F.col("l_value").alias("l_addr"), F.col("r_value").alias("r_addr"), F.col("ratio").alias("address_ratio"))
-        pairs = addrs.join(lk, "l_addr").join(rk, "r_addr")
-        if self_join:
-            pairs = pairs.where((F.col("l_addr") < F.col("r_addr")) | (F.col("l_name") <= F.col("r_name")))
-        if wn != 0:
-            pairs = pairs.join(_plain_ratio_pairs(pairs, "l_name", "r_name", "name_ratio"), ["l_name", "r_name"])
-        else:
-            pairs = pairs.withColumn("name_ratio", F.lit(None).cast("double"))
-    else:
-        raise ValueError("the threshold and weights do not bound the score; the join would be all pairs")
-    weighted = F.coalesce(F.lit(wn) * F.col("name_ratio"), F.lit(0.0)) + F.coalesce(
-        F.lit(wa) * F.col("address_ratio"), F.lit(0.0)
-    )
-    score = _score(spec) if wn != 0 and wa != 0 else weighted
-    return (
-        pairs.withColumn("score", score)
-        .where(F.col("score") > F.lit(spec.cutoff))
-        .select("l_name", "l_addr", "r_name", "r_addr", "name_ratio", "address_ratio", "score")
-    )
+    distinct = [
+        materialize(k.select(F.col("name_key").alias("name"), F.col("addr_key").alias("addr")).distinct(), "keys")
+        for k in ([left_keys] if self_join else [left_keys, right_keys])
+    ]
+    left, left_blocks = _dealt(distinct[0], lead)
+    right, right_blocks = (left.toDF(*left.columns), left_blocks) if self_join else _dealt(distinct[1], lead)
+    left = _meeting(left, right_blocks, min(bound, 1.0), "to")
+    right = _meeting(right, left_blocks, min(bound, 1.0), "from")
+    if self_join:
+        left, right = left.where(F.col("block") <= F.col("to")), right.where(F.col("from") <= F.col("block"))
+
+    def compare(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+        return pd.concat(_compared(a, b, spec, lead, self_join)) if len(a) and len(b) else pd.DataFrame(columns=columns)
+
+    schema = "l_name string, l_addr string, r_name string, r_addr string, name_ratio double, address_ratio double, score double"
+    columns = [c.split()[0] for c in schema.split(", ")]
+    # Few bytes but much work: without a number of its own, Spark would merge the small partitions into one.
+    tasks = min(MOST_TASKS, (left_blocks[-1][2] + 1) * (right_blocks[-1][2] + 1)) if left_blocks and right_blocks else 1
+    left, right = left.repartition(tasks, "block", "to"), right.repartition(tasks, "from", "block")
+    return left.groupBy("block", "to").cogroup(right.groupBy("from", "block")).applyInPandas(compare, schema)
+
+
+def _weighed(keys: DataFrame, spec: MatchSpec) -> DataFrame:
+    """Keys without the part that has no weight, which would only multiply them."""
+    for column, weight in (("name_key", spec.name_weight), ("addr_key", spec.address_weight)):
+        if weight == 0:
+            keys = keys.withColumn(column, F.lit(""))
+    return keys
 
 
 def similarity_join(left: DataFrame, right: DataFrame, spec: MatchSpec = MatchSpec()) -> DataFrame:
@@ -354,6 +252,7 @@ def similarity_join(left: DataFrame, right: DataFrame, spec: MatchSpec = MatchSp
     ``left`` and ``right`` come from :func:`match_keys` (columns pos, name_key,
     addr_key). Output: l_pos, r_pos, score, name_ratio, address_ratio.
     """
+    left, right = _weighed(left, spec), _weighed(right, spec)
     kp = key_pairs(left, right, spec)
     lrows = left.select(F.col("pos").alias("l_pos"), F.col("name_key").alias("l_name"), F.col("addr_key").alias("l_addr"))
     rrows = right.select(F.col("pos").alias("r_pos"), F.col("name_key").alias("r_name"), F.col("addr_key").alias("r_addr"))
@@ -366,6 +265,7 @@ def similarity_join(left: DataFrame, right: DataFrame, spec: MatchSpec = MatchSp
 
 def self_similarity_join(records: DataFrame, spec: MatchSpec = MatchSpec()) -> DataFrame:
     """Every unordered pair of distinct records (pos_a < pos_b) with score > cutoff."""
+    records = _weighed(records, spec)
     keys = records.select("name_key", "addr_key").distinct()
     kp = key_pairs(keys, keys, spec, self_join=True)
     lrows = records.select(F.col("pos").alias("l_pos"), F.col("name_key").alias("l_name"), F.col("addr_key").alias("l_addr"))
@@ -401,6 +301,7 @@ def best_matches(
     the best right record of each (group, left key) is picked.
     """
     groups = [group_col] if group_col else []
+    left, right = _weighed(left, spec), _weighed(right, spec)
     kp = key_pairs(left, right, spec)
     first = right.groupBy(*groups, F.col("name_key").alias("r_name"), F.col("addr_key").alias("r_addr")).agg(
         F.min("pos").alias("r_first")

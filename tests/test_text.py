@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import random
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from firmlink.functions import clean_name, indel_ratio, simplify_address, supplier_count
-from firmlink.functions.ratio import lcs_length
+from firmlink.functions.ratio import lcs_length, lcs_lengths
 
 from brute import lcs, ratio
 
@@ -87,3 +90,12 @@ def test_indel_ratio_column(spark):
     got = [r["r"] for r in df.select(indel_ratio(F.col("a"), F.col("b")).alias("r")).collect()]
     want = [ratio(a, b) for a, b in PAIRS] + [0.0]
     assert got == pytest.approx(want, abs=1e-12)
+
+
+def test_lcs_of_many_pairs():
+    pick = random.Random(3)
+    letters = "abcdé 株\U0001f600"
+    words = ["", "a", "\0", "a\0b", "\0a", "x" * 64, "x" * 65, "ab" * 40]
+    words += ["".join(pick.choice(letters) for _ in range(pick.randint(0, 70))) for _ in range(40)]
+    i, j = np.divmod(np.arange(len(words) ** 2), len(words))
+    assert lcs_lengths(words, words, i, j).tolist() == [lcs(words[a], words[b]) for a, b in zip(i, j)]
