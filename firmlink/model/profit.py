@@ -138,53 +138,38 @@ def auc_table(scored: DataFrame) -> DataFrame:
 
 @dataclass
 class TrainingRun:
+    """A fitted and saved model with the figures of its test rows."""
+
     model: PipelineModel
-    model_uri: str
-    train_rows: int
-    metrics: DataFrame
-    test_scores: DataFrame
-    record: DataFrame
+    run_id: str
+    facts: dict[str, object]
 
 
-def train_and_record(
-    registry: DataFrame, run_folder: str, runs_uri: str | None = None, max_iter: int = MAX_ITER
-) -> TrainingRun:
-    """Label, split, fit, evaluate, save the model and append the run record.
+def train(registry: DataFrame, models: str, max_iter: int = MAX_ITER) -> TrainingRun:
+    """Label, split, fit and evaluate, and save the model under the folder ``models``.
 
-    The model is saved under ``run_folder``; the run row is appended to the
-    Parquet table at ``runs_uri`` (default: a ``runs`` folder beside it).
+    The saved model is loaded again and must give every test row the same probability.
     """
-    spark = registry.sparkSession
     split = train_test_split(feature_table(registry)).cache()
-    train = split.where(F.col("split") == "train")
-    test = split.where(F.col("split") == "test")
-    model = fit(train, max_iter)
+    rows, test = split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
+    model = fit(rows, max_iter)
     run_id = uuid.uuid4().hex
-    model_uri = f"{run_folder.rstrip('/')}/{MODEL_NAME}-{run_id}"
-    model.write().overwrite().save(model_uri)
+    uri = f"{models.rstrip('/')}/{MODEL_NAME}-{run_id}"
+    model.write().save(uri)
     scores = score(model, test)
-    metrics = auc_table(scores)
-    m = metrics.first()
-    train_rows = train.count()
-    record = spark.createDataFrame(
-        [
-            (
-                run_id,
-                "auc",
-                m["auc"],
-                MODEL_NAME,
-                model_uri,
-                int(train_rows),
-                int(m["test_rows"]),
-                int(m["positives"]),
-                int(m["negatives"]),
-            )
-        ],
-        RUN_SCHEMA,
-    )
-    record.write.mode("append").parquet(runs_uri or f"{run_folder.rstrip('/')}/runs")
+    again = score(load_model(uri), scores.withColumnRenamed("probability", "fitted").drop("prediction"))
+    if not again.where(~F.col("probability").eqNullSafe(F.col("fitted"))).isEmpty():
+        raise ValueError(f"the model saved at {uri} scores differently from the fitted one")
+    facts = auc_table(scores).first().asDict() | {"model_uri": uri, "train_rows": rows.count()}
     split.unpersist()
-    return TrainingRun(model, model_uri, int(train_rows), metrics, scores, record)
+    return TrainingRun(model, run_id, facts)
+
+
+def record(run: TrainingRun, spark: SparkSession, runs: str) -> None:
+    """Append the run to the Parquet table ``runs``; earlier runs stay."""
+    row = {"run_id": run.run_id, "metric": "auc", "value": run.facts["auc"], "model_name": MODEL_NAME} | run.facts
+    table = spark.createDataFrame([tuple(row[c] for c in RUN_SCHEMA.names)], RUN_SCHEMA)
+    table.coalesce(1).write.mode("append").parquet(runs)
 
 
 def load_model(uri: str) -> PipelineModel:

@@ -1,23 +1,16 @@
-"""The daily registry refresh: link, harmonize and upsert each batch day's deliveries in day order.
+"""Batches of a schedule: link and harmonize each batch day's (or month's) deliveries on their own.
 
-Every batch day is linked and harmonized on its own rows alone (rows belong to
+Every period is linked and harmonized on its own rows alone (rows belong to
 their ``batch_day`` whatever their arrival time), with company ids restarting
-at 1 each day, and the day's companies are upserted into the registry by id.
-
-All days are computed in one distributed pass rather than one job per day:
+at 1 each time. All periods are computed in one distributed pass rather than one job each:
 
 * the similarity score depends only on the cleaned name and simplified
-  address, so the qualifying key pairs are found once over every day's keys
-  and a financial record then picks its best supply record of the same day;
-* ids are ranks inside a day, taken from one global rank in (day, position)
-  order minus the day's first rank;
-* upserting the days one after another by id leaves, for each id, the row of
-  the last day holding it, and registry rows of ids no day holds. That is one
-  ``max_by`` over the day (partially aggregated before the shuffle) and an
-  anti join with the registry.
+  address, so the qualifying key pairs are found once over all keys
+  and a financial record then picks its best supply record of the same period;
+* ids are ranks inside a period, taken from one global rank in (period, position)
+  order minus the period's first rank.
 
-The result is a pure function of the inputs, so a rerun after a stop, or of
-any finished day, gives the same registry.
+``operators.lasting`` upserts the batches into a registry, in order.
 """
 
 from __future__ import annotations
@@ -25,134 +18,72 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlink.functions import supplier_count
-from firmlink.operators.harmonize import REGISTRY_COLUMNS, REGISTRY_SCHEMA, as_text, financial_fields
-from firmlink.operators.linkage import SUPPLY_NAME, financial_keys, supply_keys
+from firmlink.operators.harmonize import harmonize
+from firmlink.operators.linkage import Linkage, financial_keys, supply_keys
 from firmlink.operators.ordering import DEFAULT_CHUNK_WIDTH, dense_positions
-from firmlink.operators.registry import KEY, merged
 from firmlink.operators.similarity import MatchSpec, best_matches
 from firmlink.session import materialize
 
 DAY = "batch_day"
+KEY = "corporate_id"
 
 
-def _day_ranks(df: DataFrame, pos_col: str, out_col: str, start_col: str | None = None) -> DataFrame:
-    """Add ``out_col``: the 1-based rank of each row within its day in ``pos_col`` order.
+def _ranks(df: DataFrame, period: str, pos_col: str, out_col: str, start_col: str | None = None) -> DataFrame:
+    """Add ``out_col``: the 1-based rank of each row within its period in ``pos_col`` order.
 
-    With ``start_col`` the rank is shifted by that column (the day's offset).
-    One global rank in (day, position) order keeps each day contiguous; a
-    day's first rank, from a table of one row per day, turns it into a rank
-    within the day, so a day holding most rows is still spread over tasks.
+    With ``start_col`` the rank is shifted by that column (the period's offset).
+    One global rank in (period, position) order keeps each period contiguous; a
+    period's first rank, from a table of one row per period, turns it into a rank
+    within it, so a day holding most rows is still spread over tasks.
     """
-    chunks = [F.col(DAY), F.floor(F.col(pos_col) / F.lit(DEFAULT_CHUNK_WIDTH)).cast("long")]
-    ranked = dense_positions(df, [DAY, pos_col], out_col="__g", chunk_keys=chunks)
-    firsts = ranked.groupBy(DAY).agg(F.min("__g").alias("__first"))
+    chunks = [F.col(period), F.floor(F.col(pos_col) / F.lit(DEFAULT_CHUNK_WIDTH)).cast("long")]
+    ranked = dense_positions(df, [period, pos_col], out_col="__g", chunk_keys=chunks)
+    firsts = ranked.groupBy(period).agg(F.min("__g").alias("__first"))
     shift = F.col(start_col) if start_col else F.lit(0)
     return (
-        ranked.join(F.broadcast(firsts), DAY)
+        ranked.join(firsts, period)
         .withColumn(out_col, (F.col("__g") - F.col("__first") + 1 + shift).cast("long"))
         .drop("__g", "__first")
     )
 
 
 def daily_batches(
-    supply: DataFrame, financial: DataFrame, spec: MatchSpec = MatchSpec(), order_col: str = "rec_pos"
+    supply: DataFrame,
+    financial: DataFrame,
+    spec: MatchSpec = MatchSpec(),
+    order_col: str = "rec_pos",
+    period: str = DAY,
 ) -> DataFrame:
-    """Each day's harmonized companies: batch_day plus the registry columns.
+    """Each period's harmonized companies: the column ``period`` plus the registry columns.
 
-    Within a day: supply records get ids 1..N in feed order, a financial record
-    takes the id of its best same-day supply match above the threshold, and
+    Within a period: supply records get ids 1..N in feed order, a financial record
+    takes the id of its best supply match above the threshold, and
     the rest get N+1, N+2, ... in feed order. Each supply company carries the
-    fields of its last linked financial record of that day.
+    fields of its last linked financial record of that period.
     """
-    sup = supply.withColumn(order_col, F.col(order_col).cast("long"))
-    fin = financial.withColumn(order_col, F.col(order_col).cast("long"))
-    sup_days = sup.select(F.col(order_col).alias("pos"), DAY)
-    fin_days = fin.select(F.col(order_col).alias("pos"), DAY)
-    skeys = supply_keys(sup, order_col).join(sup_days, "pos")
-    fkeys = financial_keys(fin, order_col).join(fin_days, "pos")
-    best = materialize(
-        best_matches(fkeys, skeys, spec, group_col=DAY).select(
-            F.col("l_pos").alias("financial_pos"), F.col("r_pos").alias("supply_pos")
-        ),
-        "daily-best-matches",
+    sup_days = supply.select(F.col(order_col).cast("long").alias("pos"), period)
+    fin_days = financial.select(F.col(order_col).cast("long").alias("pos"), period)
+    best = best_matches(
+        financial_keys(financial, order_col).join(fin_days, "pos"),
+        supply_keys(supply, order_col).join(sup_days, "pos"),
+        spec,
+        group_col=period,
     )
-
-    sup_ids = _day_ranks(sup.select(F.col(order_col).alias("supply_pos"), DAY), "supply_pos", KEY)
-    sup_ids = materialize(sup_ids, "daily-supply-ids")
-    day_sizes = sup_ids.groupBy(DAY).agg(F.count(F.lit(1)).alias("__n"))
-
-    linked = fin_days.select(F.col("pos").alias("financial_pos"), DAY).join(best, "financial_pos", "left").join(
-        sup_ids.select("supply_pos", F.col(KEY).alias("match_id")), "supply_pos", "left"
+    best = materialize(best.select(F.col("l_pos").alias("financial_pos"), F.col("r_pos").alias("supply_pos")), "daily-best-matches")
+    sup_ids = materialize(_ranks(sup_days.withColumnRenamed("pos", "supply_pos"), period, "supply_pos", KEY), "daily-supply-ids")
+    sizes = sup_ids.groupBy(period).agg(F.count(F.lit(1)).alias("__n"))
+    linked = (
+        fin_days.withColumnRenamed("pos", "financial_pos")
+        .join(best, "financial_pos", "left")
+        .join(sup_ids.select("supply_pos", F.col(KEY).alias("match_id")), "supply_pos", "left")
     )
-    unlinked = _day_ranks(
-        linked.where(F.col("match_id").isNull())
-        .select("financial_pos", DAY)
-        .join(F.broadcast(day_sizes), DAY, "left")
-        .withColumn("__n", F.coalesce("__n", F.lit(0))),
+    unlinked = linked.where("match_id IS NULL").select("financial_pos", period).join(sizes, period, "left")
+    unlinked = _ranks(unlinked.fillna(0, ["__n"]), period, "financial_pos", "new_id", start_col="__n")
+    entity_ids = linked.join(unlinked.select("financial_pos", "new_id"), "financial_pos", "left").select(
         "financial_pos",
-        "new_id",
-        start_col="__n",
-    ).drop("__n")
-    entity_ids = materialize(
-        linked.join(unlinked.select("financial_pos", "new_id"), "financial_pos", "left").select(
-            "financial_pos",
-            DAY,
-            F.coalesce("match_id", "new_id").alias(KEY),
-            F.col("match_id").isNotNull().alias("linked"),
-        ),
-        "daily-entity-ids",
-    )
-
-    # The last linked financial record of each (day, company).
-    fin_rows = financial_fields(fin, order_col).join(
-        entity_ids.where(F.col("linked")).select("financial_pos", DAY, KEY), "financial_pos"
-    )
-    last = fin_rows.groupBy(DAY, KEY).agg(
-        F.max_by(F.struct("revenue", "profit", "main_customers"), "financial_pos").alias("last")
-    )
-    sup_rows = sup.select(
-        F.col(order_col).alias("supply_pos"),
-        F.col(SUPPLY_NAME).alias("corporate_name"),
-        F.col("address").cast("string").alias("address"),
-        as_text(sup, "activity_places").alias("activity_places"),
-        supplier_count(F.col("top_suppliers"), -1).alias("supplier_count"),
-    ).join(sup_ids, "supply_pos")
-    enriched = sup_rows.join(last, [DAY, KEY], "left").select(
-        DAY,
-        KEY,
-        "corporate_name",
-        "address",
-        "activity_places",
-        "supplier_count",
-        F.col("last.revenue").alias("revenue"),
-        F.col("last.profit").alias("profit"),
-        F.col("last.main_customers").alias("main_customers"),
+        period,
+        F.coalesce("match_id", "new_id").alias(KEY),
+        F.col("match_id").isNotNull().alias("linked"),
     )
-    unlinked_rows = financial_fields(fin, order_col).join(
-        entity_ids.where(~F.col("linked")).select("financial_pos", DAY, KEY), "financial_pos"
-    ).select(
-        DAY,
-        KEY,
-        "corporate_name",
-        F.lit(None).cast("string").alias("address"),
-        F.lit(None).cast("string").alias("activity_places"),
-        F.lit(0).alias("supplier_count"),
-        "revenue",
-        "profit",
-        "main_customers",
-    )
-    return enriched.unionByName(unlinked_rows).select(
-        DAY, *[F.col(f.name).cast(f.dataType).alias(f.name) for f in REGISTRY_SCHEMA.fields]
-    )
-
-
-def refresh(registry: DataFrame, batches: DataFrame) -> DataFrame:
-    """The registry after upserting each day's batch by id in ascending day order.
-
-    For each id the row of the last day holding it wins; ids no day holds keep
-    their registry row. Days without rows contribute nothing.
-    """
-    fields = [c for c in REGISTRY_COLUMNS if c != KEY]
-    latest = batches.groupBy(KEY).agg(F.max_by(F.struct(*fields), F.col(DAY)).alias("r"))
-    return merged(registry, latest.select(KEY, *[F.col(f"r.{c}").alias(c) for c in fields]), KEY)
+    linkage = Linkage(sup_ids, best, materialize(entity_ids, "daily-entity-ids"), supply_rows=0)
+    return harmonize(supply, financial, linkage, order_col, by=[period])

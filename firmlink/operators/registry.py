@@ -1,31 +1,23 @@
-"""The company registry as a bucketed catalog table, with keyed upserts.
+"""What upserts do to the company registry: refusals, differences, versions, and upserts on a stable key.
 
-The registry is a Parquet table bucketed into 10 hash buckets on its key,
-so upsert joins on the key can use the bucketing. An upsert replaces matched
-rows whole (NULLs included), inserts new keys and keeps every other row;
-nothing is deleted. Parquet tables have no ``MERGE``, and overwriting a path
-while reading it destroys it, so the merged rows are first written to a new
-version folder and the table is then pointed at that folder. A stop before
-that last step leaves the registry as it was; rerunning the same batch gives
-the same rows.
+An upsert by company id replaces matched rows whole (NULLs included), inserts new keys and keeps every other
+row; nothing is deleted. ``operators.lasting`` stores the registry and applies upserts to it.
 
 Positional ids can move to another firm when a feed is reordered. Callers
-with a stable company key can upsert on it instead (``key`` parameters).
+with a stable company key can upsert on it instead (:func:`upsert_on_stable_key`).
 """
 
 from __future__ import annotations
 
-import uuid
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmlink.functions import clean_name
 from firmlink.operators.harmonize import REGISTRY_COLUMNS, REGISTRY_SCHEMA, registry_select
 from firmlink.session import materialize
 
-BUCKETS = 10
 KEY = "corporate_id"
 
 
@@ -33,40 +25,6 @@ class DuplicateKeyError(ValueError):
     """A batch holds some key more than once and is refused."""
 
 
-def _ddl(schema=REGISTRY_SCHEMA) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-
-
-def table_exists(spark: SparkSession, name: str) -> bool:
-    return spark.catalog.tableExists(name)
-
-
-def create_if_absent(spark: SparkSession, name: str, location: str, key: str = KEY, buckets: int = BUCKETS) -> None:
-    """Create the empty registry table bucketed on ``key`` unless ``name`` exists; never alter it."""
-    if table_exists(spark, name):
-        return
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({_ddl()}) USING parquet "
-        f"CLUSTERED BY ({key}) INTO {buckets} BUCKETS LOCATION '{location}'"
-    )
-
-
-def _write_version(df: DataFrame, name: str, location: str, key: str, buckets: int) -> None:
-    (
-        df.write.mode("overwrite")
-        .format("parquet")
-        .bucketBy(buckets, key)
-        .sortBy(key)
-        .option("path", location)
-        .saveAsTable(name)
-    )
-
-
-def load_table(spark: SparkSession, df: DataFrame, name: str, root: str, key: str = KEY, buckets: int = BUCKETS) -> None:
-    """Store ``df`` as the registry table ``name`` (a first version under ``root``)."""
-    _write_version(registry_select(df), name, f"{root.rstrip('/')}/v-{uuid.uuid4().hex}", key, buckets)
-
-
 def repeated_keys(batch: DataFrame, key: str = KEY) -> DataFrame:
     """Keys that occur more than once in the batch."""
     return batch.groupBy(key).count().where(F.col("count") > 1).select(key)
@@ -77,30 +35,6 @@ def check_unique(batch: DataFrame, key: str = KEY) -> None:
         raise DuplicateKeyError(f"the batch holds some {key} more than once; refused")
 
 
-def merged(target: DataFrame, batch: DataFrame, key: str = KEY) -> DataFrame:
-    """Target rows whose key is not in the batch, plus every batch row as it is."""
-    kept = target.join(batch.select(key), key, "left_anti")
-    return registry_select(kept).unionByName(registry_select(batch))
-
-
-def upsert(spark: SparkSession, name: str, root: str, batch: DataFrame, key: str = KEY, buckets: int = BUCKETS) -> DataFrame:
-    """Merge ``batch`` into table ``name`` by ``key``; returns the table after the commit.
-
-    Refuses a batch with a repeated key before touching anything. The merged
-    rows go to a new version folder under ``root`` through a staging table;
-    the registry is then pointed at that folder in one catalog operation.
-    """
-    check_unique(batch, key)
-    create_if_absent(spark, name, f"{root.rstrip('/')}/v-{uuid.uuid4().hex}", key, buckets)
-    version = f"{root.rstrip('/')}/v-{uuid.uuid4().hex}"
-    staging = f"{name}_staging_{uuid.uuid4().hex[:12]}"
-    _write_version(merged(spark.table(name), batch, key), staging, version, key, buckets)
-    spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
-    spark.catalog.refreshTable(name)
-    spark.sql(f"DROP TABLE IF EXISTS {staging}")
-    return spark.table(name)
-
-
 def _same(a: Column, b: Column) -> Column:
     """Equal with NULL equal to NULL (NaN already equals NaN in Spark)."""
     return a.eqNullSafe(b)
@@ -138,21 +72,36 @@ def refused_batches(changes: DataFrame, batch_col: str = "batch_id", key: str =
     )
 
 
-def replay_changes(target: DataFrame, changes: DataFrame, batch_col: str = "batch_id", key: str = KEY) -> DataFrame:
-    """The registry after applying every accepted change batch in ascending batch order.
+def repeating_batches(rows: DataFrame, batch: str) -> DataFrame:
+    """The batches that hold some company id more than once."""
+    repeated = rows.groupBy(batch, KEY).count().where("count > 1")
+    return repeated.select(batch).distinct()
 
-    Batches holding a key twice are refused whole. Applying accepted batches
-    one after another as upserts leaves, for each key, the row of the last
-    batch that holds it; that is computed in one pass (``max_by`` over the
-    batch order, partially aggregated before the shuffle), so a key that
-    recurs in thousands of batches costs one small partial row per task.
+
+def versions(target: DataFrame, changes: DataFrame, batch_col: str = "batch_id") -> DataFrame:
+    """Every version of every company: registry columns with ``version``, ``from_batch`` and ``to_batch``.
+
+    ``target`` holds the first versions (``from_batch`` is NULL). Each row of an accepted batch starts a new one; batches apply in
+    ascending order, and one that holds an id twice is refused whole. ``to_batch`` is the batch that replaced a version, NULL
+    while it is current. An accepted batch holds an id once, so an id has no more versions than there are batches.
     """
-    refused = refused_batches(changes, batch_col, key).select(batch_col)
-    accepted = changes.join(refused, batch_col, "left_anti")
-    fields = [c for c in REGISTRY_COLUMNS if c != key]
-    latest = accepted.groupBy(key).agg(F.max_by(F.struct(*fields), F.col(batch_col)).alias("r"))
-    batch_rows = latest.select(key, *[F.col(f"r.{c}").alias(c) for c in fields])
-    return merged(target, batch_rows, key)
+    accepted = changes.join(repeating_batches(changes, batch_col), batch_col, "left_anti")
+    first = registry_select(target).withColumn("from_batch", F.lit(None).cast(changes.schema[batch_col].dataType))
+    rows = first.unionByName(registry_select(accepted, [batch_col]).withColumnRenamed(batch_col, "from_batch"))
+    in_order = Window.partitionBy(KEY).orderBy(F.col("from_batch").asc_nulls_first())
+    return rows.select(
+        KEY,
+        F.row_number().over(in_order).cast("long").alias("version"),
+        "from_batch",
+        F.lead("from_batch").over(in_order).alias("to_batch"),
+        *[c for c in REGISTRY_COLUMNS if c != KEY],
+    )
+
+
+def as_of(all_versions: DataFrame, batch: int) -> DataFrame:
+    """The registry as it stood after the batch ``batch``."""
+    started = F.col("from_batch").isNull() | (F.col("from_batch") <= batch)
+    return registry_select(all_versions.where(started & (F.col("to_batch").isNull() | (F.col("to_batch") > batch))))
 
 
 STABLE_KEY = "company_key"

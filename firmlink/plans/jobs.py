@@ -6,8 +6,6 @@ shared folder on a cluster), so each run replaces only what it made itself.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,18 +13,15 @@ from firmlink.model import profit as M
 from firmlink.operators import daily as D
 from firmlink.operators import harmonize as H
 from firmlink.operators import registry as R
+from firmlink.operators.lasting import LastingRegistry
 from firmlink.operators.linkage import link
 from firmlink.operators.ordering import dense_positions
 from firmlink.plans.linking import feeds, harmonized, harmonized_narrow
-from firmlink.session import fresh_dir
+from firmlink.session import fresh_dir, materialize
 from firmlink.sources import jsonlines as J
 from firmlink.sources.tables import FEED_LINES_SCHEMA, SUPPLY_SCHEMA, read_table, supply_feed
 
 
-def _table_name(label: str) -> str:
-    return f"{label}_{uuid.uuid4().hex[:12]}"
-
-
 def feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "feed_lines", FEED_LINES_SCHEMA)
 
@@ -127,26 +122,30 @@ def parquet_snapshot_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def _registry_from_snapshot(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
-    """A registry table loaded from the stored snapshot, under a fresh folder."""
+def _snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.registry_select(read_table(spark, tables_dir, "registry_snapshot"))
+
+
+def _started_registry(spark: SparkSession, tables_dir: str) -> LastingRegistry:
+    """A registry under a fresh folder that starts as the stored snapshot."""
     root = fresh_dir(spark, "registry")
-    name = _table_name("registry")
-    R.load_table(spark, read_table(spark, tables_dir, "registry_snapshot"), name, root)
-    return name, root
+    registry = LastingRegistry(spark, root, f"{root}/runs")
+    registry.create_if_absent(_snapshot(spark, tables_dir))
+    return registry
 
 
 def registry_create_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Create the registry if absent (here it exists, loaded from the snapshot), then scan it."""
-    name, root = _registry_from_snapshot(spark, tables_dir)
-    R.create_if_absent(spark, name, f"{root}/unused")
-    R.create_if_absent(spark, name, f"{root}/unused")
-    return spark.table(name)
+    """Create the registry if absent (here it exists, started from the snapshot), then scan it."""
+    registry = _started_registry(spark, tables_dir)
+    registry.create_if_absent()
+    return registry.table()
 
 
 def registry_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the harmonized batch into the registry by corporate_id."""
-    name, root = _registry_from_snapshot(spark, tables_dir)
-    return R.upsert(spark, name, root, harmonized(spark, tables_dir))
+    registry = _started_registry(spark, tables_dir)
+    registry.upsert(harmonized(spark, tables_dir), "batch")
+    return registry.table()
 
 
 def registry_upsert_stable_key(spark: SparkSession, tables_dir: str, key: Column | None = None) -> DataFrame:
@@ -169,26 +168,58 @@ def registry_upsert_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def registry_change_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The registry after applying every accepted change batch in batch order."""
-    snapshot = H.registry_select(read_table(spark, tables_dir, "registry_snapshot"))
-    return R.replay_changes(snapshot, read_table(spark, tables_dir, "registry_changes"))
+    """The registry after applying every accepted change batch in batch order; refused batches are quarantined."""
+    registry = _started_registry(spark, tables_dir)
+    registry.apply_batches(read_table(spark, tables_dir, "registry_changes"), "batch_id")
+    return registry.table()
+
+
+def registry_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each registry company, so that the registry can be read as of any change batch."""
+    return R.versions(_snapshot(spark, tables_dir), read_table(spark, tables_dir, "registry_changes"))
+
+
+def refresh_daily(registry: LastingRegistry, supply: DataFrame, financial: DataFrame) -> None:
+    """Link, harmonize and upsert the deliveries of each batch day that the registry hasn't had, in day order."""
+    registry.apply_batches(materialize(D.daily_batches(supply, financial), "daily-batches"), D.DAY)
 
 
 def daily_registry_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The registry after each batch day's deliveries were linked, harmonized and upserted in day order."""
-    out = fresh_dir(spark, "daily-refresh")
-    sup, fin = feeds(spark, tables_dir)
-    batches = D.daily_batches(sup, fin)
-    refreshed = D.refresh(H.registry_select(read_table(spark, tables_dir, "registry_snapshot")), batches)
-    refreshed.write.parquet(out)
-    return spark.read.parquet(out)
+    registry = _started_registry(spark, tables_dir)
+    refresh_daily(registry, *feeds(spark, tables_dir))
+    return registry.table()
 
 
-# The profit model ------------------------------------------------------------
+def run_monthly(registry: LastingRegistry, supply: DataFrame, financial: DataFrame, models: str) -> None:
+    """One run of the registry job for each calendar month of the feeds that the registry hasn't had, in order.
 
+    A run upserts the month's harmonized companies and trains the profit model on the whole registry. Registry, model and the
+    run's history row become valid together, so after a stop the next call goes on with the first unfinished month.
+    """
+    month = F.trunc(D.DAY, "month").cast("date")
+    supply, financial = supply.withColumn("run_month", month), financial.withColumn("run_month", month)
+    months = supply.select("run_month").union(financial.select("run_month")).distinct().orderBy("run_month").collect()
+    pending = [m[0] for m in months if not registry.has_run(f"month={m[0]}")]
+    if not pending:
+        return
+    due = F.col("run_month").isin(pending)
+    batches = D.daily_batches(supply.where(due), financial.where(due), period="run_month")
+    batches = materialize(batches, "monthly-batches")
+    for m in pending:
+        run_registry_job(registry, batches.where(F.col("run_month") == F.lit(m)), models, f"month={m}")
+
+
+def registry_monthly_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backfill the registry month by month with the full registry job, and return the history of its runs."""
+    registry = _started_registry(spark, tables_dir)
+    run_monthly(registry, *feeds(spark, tables_dir), f"{registry.root}/models")
+    figures = ["batch_rows", "replaced", "inserted", "registry_rows", "positives", "negatives", "auc"]
+    month = F.split_part("run", F.lit("="), F.lit(2)).cast("date").alias("run_month")
+    return registry.runs().where(F.col("run").startswith("month=")).select(month, *figures)
 
-def _snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return H.registry_select(read_table(spark, tables_dir, "registry_snapshot"))
+
+# The profit model ------------------------------------------------------------
 
 
 def profit_label(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -215,11 +246,9 @@ def _fitted(spark: SparkSession, tables_dir: str):
 
 
 def model_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Coefficients of the fitted model; the model is saved and reloaded to check it scores the same."""
-    model, _ = _fitted(spark, tables_dir)
-    uri = f"{fresh_dir(spark, 'model')}/{M.MODEL_NAME}"
-    model.write().overwrite().save(uri)
-    return M.coefficients(M.load_model(uri), spark)
+    """Coefficients of the fitted model, which is saved and checked to score the same when loaded again."""
+    run = M.train(_snapshot(spark, tables_dir), fresh_dir(spark, "model"))
+    return M.coefficients(run.model, spark)
 
 
 def model_score(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -233,11 +262,15 @@ def model_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.auc_table(M.score(model, split.where(F.col("split") == "test")))
 
 
-def model_run_record(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train, save the model, append the run row to a run table and return that table."""
+def model_run_record(spark: SparkSession, tables_dir: str, models: str | None = None, runs: str | None = None) -> DataFrame:
+    """Train, save the model under ``models``, append the run's row to the table ``runs`` and return that table.
+
+    Both default to a fresh folder; callers who name a run table keep all its earlier runs.
+    """
     folder = fresh_dir(spark, "runs")
-    run = M.train_and_record(_snapshot(spark, tables_dir), folder, f"{folder}/runs")
-    return spark.read.parquet(f"{folder}/runs")
+    runs = runs or f"{folder}/runs"
+    M.record(M.train(_snapshot(spark, tables_dir), models or folder), spark, runs)
+    return spark.read.schema(M.RUN_SCHEMA).parquet(runs)
 
 
 def model_batch_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -262,27 +295,44 @@ def batch_model_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Jobs --------------------------------------------------------------------------
 
 
+def run_registry_job(registry: LastingRegistry, batch: DataFrame, models: str, run: str) -> None:
+    """Upsert a harmonized batch, read the whole registry back, train the profit model on it and record the run.
+
+    Nothing is valid before all is done. A run that is in the registry's history is not repeated.
+    """
+    if registry.has_run(run):
+        return
+    staged = registry.stage(batch)
+    trained = M.train(staged.table, models)
+    high = M.profit_label(F.col("profit")) == 1
+    labels = staged.table.agg(F.count_if(high).alias("positives"), F.count_if(~high).alias("negatives")).first()
+    registry.commit(staged, run, **(trained.facts | labels.asDict()))
+
+
 def registry_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load, link, harmonize, upsert into the registry, read it back and train on all of it."""
-    name, root = _registry_from_snapshot(spark, tables_dir)
-    sup, fin = feeds(spark, tables_dir)
-    batch = H.harmonize(sup, fin, link(sup, fin))
-    R.upsert(spark, name, root, batch)
-    registry = spark.table(name)
-    M.train_and_record(registry, f"{root}/model")
-    return spark.table(name)
+    registry = _started_registry(spark, tables_dir)
+    run_registry_job(registry, harmonized(spark, tables_dir), f"{registry.root}/models", "batch")
+    return registry.table()
+
+
+def run_snapshot_job(supply: DataFrame, financial: DataFrame, destination: str, models: str) -> DataFrame:
+    """Link and harmonize the feeds, replace the Parquet snapshot at ``destination``, train on it and show its first rows.
+
+    The feeds may lack address, revenue or profit; an absent column counts as NULL.
+    """
+    spark = supply.sparkSession
+    H.narrow(H.harmonize(supply, financial, link(supply, financial))).write.mode("overwrite").parquet(destination)
+    snapshot = spark.read.parquet(destination)
+    M.record(M.train(snapshot, models), spark, f"{models}/runs")
+    snapshot.orderBy("corporate_id").limit(20).show(truncate=False)
+    return snapshot
 
 
 def snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load, link, harmonize narrow, overwrite a Parquet snapshot, train on the batch, preview."""
     out = fresh_dir(spark, "snapshot-job")
-    sup, fin = feeds(spark, tables_dir)
-    narrow = H.narrow(H.harmonize(sup, fin, link(sup, fin)))
-    narrow.write.mode("overwrite").parquet(f"{out}/snapshot")
-    snapshot = spark.read.parquet(f"{out}/snapshot")
-    M.train_and_record(narrow, f"{out}/model")
-    snapshot.orderBy("corporate_id").limit(20).show(truncate=False)
-    return snapshot
+    return run_snapshot_job(*feeds(spark, tables_dir), f"{out}/snapshot", f"{out}/model")
 
 
 # Reference SQL (DuckDB, tables as views under their names) for the queries it can state.

@@ -6,7 +6,9 @@ from collections import defaultdict
 
 from firmlink.operators import daily as D
 from firmlink.operators.harmonize import registry_select
+from firmlink.operators.lasting import LastingRegistry
 from firmlink.operators.linkage import financial_keys, supply_keys
+from firmlink.plans.jobs import refresh_daily
 from firmlink.plans.linking import feeds
 from firmlink.sources.tables import read_table
 
@@ -52,7 +54,7 @@ def _replay(sup_rows, fin_rows, pairs, registry):
     return reg
 
 
-def test_daily_refresh_equals_day_by_day_replay(spark, sf_small):
+def test_daily_refresh_equals_day_by_day_replay(spark, sf_small, scratch_dir):
     sup, fin = feeds(spark, sf_small)
     pairs = all_pairs(_keys(financial_keys(fin)), _keys(supply_keys(sup)), 0.85)
     snapshot = registry_select(read_table(spark, sf_small, "registry_snapshot"))
@@ -62,7 +64,10 @@ def test_daily_refresh_equals_day_by_day_replay(spark, sf_small):
     }
     want = _replay(sup.collect(), fin.collect(), pairs, start)
 
-    got_df = D.refresh(snapshot, D.daily_batches(sup, fin))
+    registry = LastingRegistry(spark, f"{scratch_dir}/registry", f"{scratch_dir}/runs")
+    registry.create_if_absent(snapshot)
+    refresh_daily(registry, sup, fin)
+    got_df = registry.table()
     got = {
         r["corporate_id"]: (r["corporate_name"], r["address"], r["supplier_count"], r["revenue"], r["profit"])
         for r in got_df.collect()
