@@ -27,6 +27,7 @@ from firmlink.session import materialize
 BUCKETS = 10
 #: So many batches of a backlog become valid together.
 BATCHES_PER_RUN = 64
+ROWS_PER_FILE = 5_000_000
 
 _BUCKET = T.StructType().add("bucket", "integer").add("path", "string").add("rows", "long")
 HISTORY_SCHEMA = (
@@ -111,17 +112,21 @@ class LastingRegistry:
             return rows.withColumn("bucket", F.pmod(F.xxhash64(KEY), F.lit(count)).cast("int"))
 
         batch = materialize(dealt(registry_select(batch)), "upsert-batch")
+        batch_rows = batch.count()
         check_unique(batch)
         touched = [r["bucket"] for r in batch.select("bucket").distinct().collect()]  # no more than there are buckets
         before = self._read([old[b][0] for b in touched if b in old])
         kept = dealt(before.join(batch.select(KEY), KEY, "left_anti"))
         path = f"{self.root}/rows-{uuid.uuid4().hex}"
-        kept.unionByName(batch).write.partitionBy("bucket").parquet(path)
+        # One file for a small bucket, and as many as its rows need for a large one.
+        files = 1 + (batch_rows + sum(old[b][1] for b in touched if b in old)) // (ROWS_PER_FILE * max(1, len(touched)))
+        spread = F.pmod(F.xxhash64(KEY, F.lit("file")), F.lit(files))
+        kept.unionByName(batch).repartition("bucket", spread).write.partitionBy("bucket").parquet(path)
         new = dict(old)
         if touched:
             written = self.spark.read.parquet(path).groupBy("bucket").count().collect()
             new |= {r["bucket"]: (f"{path}/bucket={r['bucket']}", r["count"]) for r in written}
-        rows, rows_before, batch_rows = (sum(n for _, n in new.values()), sum(n for _, n in old.values()), batch.count())
+        rows, rows_before = (sum(n for _, n in state.values()) for state in (new, old))
         figures = {
             "batch_rows": batch_rows,
             "replaced": batch_rows - (rows - rows_before),

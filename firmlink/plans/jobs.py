@@ -74,6 +74,11 @@ def json_cleaning_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(paths["kept_table"])
 
 
+def json_field_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields and value types that each delivered file really carries."""
+    return J.field_types(J.clean_lines(feed_lines(spark, tables_dir)))
+
+
 def supply_json_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned supply lines as typed supply records."""
     return J.supply_records(J.clean_lines(feed_lines(spark, tables_dir)))

@@ -42,3 +42,48 @@ def test_odd_values_survive_the_scan(checked):
 def test_components_of_a_long_path(spark):
     edges = spark.range(1, 300).selectExpr("id AS src", "id - 1 AS dst")
     assert {r["component"] for r in connected_components(edges).collect()} == {0}
+
+
+def test_field_types_equal_plain_counts(spark):
+    lines = [
+        '{"a": 1, "a": "x", "": null, " a": [], "b": {"c": 1}}',
+        '{"a": NaN, "b": true, "É": -Infinity}',
+        '{"a": "1", "\\ud800": 1.5}',
+        "{}",
+        "[1]",
+        "3",
+    ]
+    rows = [("f", i, x) for i, x in enumerate(lines)] + [("g", 1, "{}"), ("h", 1, "2")]
+    got = J.field_types(spark.createDataFrame(rows, "file_name string, line_no long, line string")).collect()
+    assert {tuple(r) for r in got} == {
+        ("f", "a", "string", 2, 4),
+        ("f", "a", "number", 1, 4),
+        ("f", "", "null", 1, 4),
+        ("f", " a", "array", 1, 4),
+        ("f", "b", "object", 1, 4),
+        ("f", "b", "boolean", 1, 4),
+        ("f", "É", "number", 1, 4),
+        ("f", "?", "number", 1, 4),
+    }
+
+
+def test_lines_of_split_files_are_numbered(spark, scratch_dir):
+    files = {"a.txt": [f"line {i} {'x' * (i % 90)}" for i in range(1, 3000)], "b.txt": ["", "one", "", "two"], "c.txt": []}
+    for name, lines in files.items():
+        with open(f"{scratch_dir}/{name}", "w", newline="") as f:
+            f.writelines(line + "\n" for line in lines)
+    before = {c: spark.conf.get(c) for c in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for c in before:
+            spark.conf.set(c, "4096")
+        rows = J.read_lines(spark, scratch_dir).collect()
+    finally:
+        for c, v in before.items():
+            spark.conf.set(c, v)
+    got = {(r["file_name"].split("/")[-1], r["line_no"]): r["line"] for r in rows}
+    assert got == {(name, i): line for name, lines in files.items() for i, line in enumerate(lines, 1)}
+
+
+def test_cleaning_shuffles_nothing(spark, sf_small):
+    lines = spark.read.parquet(f"{sf_small}/feed_lines.parquet")
+    assert "Exchange" not in J.clean_lines(lines)._jdf.queryExecution().executedPlan().toString()
