@@ -58,3 +58,12 @@ def test_nothing_to_take(frame):
 def test_repeated_rows_are_taken_one_by_one(frame):
     got = mix(frame([(1, "a b c", "s")] * 4), word_count(F.col("text"))).collect()
     assert [r["taken"] for r in got] == [3] * 4
+
+
+def test_a_cut_among_repeated_rows(frame):
+    # Made-up rows: "a" takes 3 * 12 words, "b" the other 24 of its 48, in the middle of its equal rows.
+    rows = [(1, "a b c", "a")] * 4 + [(2, "one two three four five", "b")] * 9 + [(3, "x y z", "b")]
+    got = mix(frame(rows), word_count(F.col("text"))).collect()
+    assert sum(r["taken"] for r in got if r["id"] == 1) == 36
+    assert sum(r["taken"] for r in got if r["id"] != 1) == 24
+    assert sum(0 < r["taken"] < r["size"] for r in got) <= 1
