@@ -429,12 +429,10 @@ def entity_clusters(spark: SparkSession, tables_dir: str, threshold: float = LIN
 
 
 def approx_link_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Above-threshold pairs found without scoring all pairs, each with its exact score.
+    """Above-threshold pairs, each with its exact score.
 
-    An approximate join may miss pairs. The prefix-filtered join is exact and,
-    on company names built from shared syllables, faster than MinHash LSH
-    (whose buckets grow large and whose recall falls with few bands), so this
-    returns every pair.
+    An approximate join may miss pairs. The exact join settles nearly all pairs by their letters' signatures, without
+    scoring them, so this returns every pair.
     """
     return similarity_pairs(spark, tables_dir)
 
