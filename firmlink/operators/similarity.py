@@ -170,7 +170,8 @@ def _compared(left: pd.DataFrame, right: pd.DataFrame, spec: MatchSpec, lead: st
 def _dealt(keys: DataFrame, lead: str) -> tuple[DataFrame, list[tuple[int, int, int]]]:
     """Keys with their ``size`` and ``block``; and for each size its first and last block, in order.
 
-    A size with many keys has blocks of its own; small ones share one.
+    A size with many keys has blocks of its own; small ones share one. The table of sizes, which is broadcast, has a row for
+    each length of a name.
     """
     keys = keys.select("name", "addr", *[_signature(c).alias(f"{c}_mark") for c in ("name", "addr")])
     keys = keys.withColumn("size", F.length(lead))
@@ -181,7 +182,7 @@ def _dealt(keys: DataFrame, lead: str) -> tuple[DataFrame, list[tuple[int, int,
         before += count
     table = keys.sparkSession.createDataFrame(blocks or [(0, 0, 0)], "size int, first long, last long")
     spread = F.pmod(F.xxhash64("name", "addr"), F.col("last") - F.col("first") + 1)
-    return keys.join(table, "size").withColumn("block", F.col("first") + spread).drop("first", "last"), blocks
+    return keys.join(F.broadcast(table), "size").withColumn("block", F.col("first") + spread).drop("first", "last"), blocks
 
 
 def _meeting(keys: DataFrame, blocks: list[tuple[int, int, int]], bound: float, name: str) -> DataFrame:
@@ -193,7 +194,7 @@ def _meeting(keys: DataFrame, blocks: list[tuple[int, int, int]], bound: float,
         if fits:
             rows.append((size, fits[0][1], fits[-1][2]))
     table = keys.sparkSession.createDataFrame(rows or [(-1, 0, 0)], "size int, first long, last long")
-    return keys.join(table, "size").withColumn(name, F.explode(F.sequence("first", "last"))).drop("first", "last", "size")
+    return keys.join(F.broadcast(table), "size").withColumn(name, F.explode(F.sequence("first", "last"))).drop("first", "last", "size")
 
 
 def key_pairs(
