@@ -19,6 +19,7 @@ from firmlink.operators.ordering import dense_positions
 from firmlink.plans.linking import feeds, harmonized, harmonized_narrow
 from firmlink.session import fresh_dir, materialize
 from firmlink.sources import jsonlines as J
+from firmlink.sources.landing import FeedTables
 from firmlink.sources.tables import FEED_LINES_SCHEMA, SUPPLY_SCHEMA, read_table, supply_feed
 
 
@@ -48,9 +49,9 @@ def clean_files(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict[str
     """Clean delivered files: write kept lines as JSON-lines per input file, rejects and counts as tables.
 
     Every output is written in overwrite mode, so a rerun replaces it. The
-    checked lines are materialised once so validation runs a single time.
+    checked lines are written once, so validation runs a single time.
     """
-    checked = J.checked_lines(lines).persist()
+    checked = materialize(J.checked_lines(lines), "checked-lines")
     kept = checked.where(F.col("ok")).select("file_name", "line_no", "line")
     rejects = checked.where(~F.col("ok")).select("file_name", "line_no", "line", "error")
     paths = {
@@ -59,11 +60,10 @@ def clean_files(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict[str
         "counts": f"{out_dir}/counts",
         "kept_table": f"{out_dir}/kept",
     }
-    J.write_clean_files(kept, paths["clean"])
+    J.write_clean_files(kept, lines.select("file_name").distinct(), paths["clean"])
     kept.write.mode("overwrite").parquet(paths["kept_table"])
     rejects.write.mode("overwrite").parquet(paths["rejects"])
-    J.clean_counts(lines).write.mode("overwrite").parquet(paths["counts"])
-    checked.unpersist()
+    J.count_checked(lines, checked).write.mode("overwrite").parquet(paths["counts"])
     return paths
 
 
@@ -115,6 +115,12 @@ def raw_feeds_to_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/registry")
 
 
+def loaded_batch(tables: FeedTables) -> DataFrame:
+    """The harmonized batch of the loaded feed tables, as the registry job takes it; records count in order of file and line."""
+    sup, fin = _with_file_order(tables.supply()), _with_file_order(tables.financial())
+    return H.harmonize(sup, fin, link(sup, fin))
+
+
 # Snapshots and the registry --------------------------------------------------
 
 
