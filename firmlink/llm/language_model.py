@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlink.llm.folds import fold
-from firmlink.llm.sharing import packed, unpacked
+from firmlink.llm.sharing import by_part, packed, unpacked
 from firmlink.llm.shingles import mixed
 from firmlink.session import materialize
 from firmlink.sources.tables import read_table
@@ -119,11 +119,13 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
 
     def ask(block: pd.DataFrame) -> pd.DataFrame:
         keys, counts = block_counts(block["text"], block["learned"])
-        part = keys % np.uint64(blocks)
-        asked = [(int(block["block"].iloc[0]), int(p), part == p) for p in np.unique(part)]
+        own_block = int(block["block"].iloc[0])
         # Sorted keys are sent as steps, which are shorter numbers.
         return pd.DataFrame(
-            [(b, p, packed(np.diff(keys[own], prepend=np.uint64(0))), packed(counts[own])) for b, p, own in asked],
+            [
+                (own_block, part, packed(np.diff(keys[own], prepend=np.uint64(0))), packed(counts[own]))
+                for part, own in by_part(keys, blocks)
+            ],
             columns=["block", "part", "keys", "counts"],
         )
 
@@ -146,9 +148,9 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
 
     def score(block: pd.DataFrame, answered: pd.DataFrame) -> pd.DataFrame:
         keys, counts = block_counts(block["text"], block["learned"])
-        part = keys % np.uint64(blocks)
-        for p, data in zip(answered["part"], answered["counts"]):
-            counts[part == p] = unpacked(data)
+        answers = dict(zip(answered["part"], answered["counts"]))
+        for part, own in by_part(keys, blocks):
+            counts[own] = unpacked(answers[part])
         automaton, out = Automaton(keys, counts, uses, types), []
         for doc, learned, text in zip(block["id"], block["learned"], block["text"]):
             words = word_keys(text)

@@ -6,7 +6,7 @@ arrays by hash range, and gets back a home for those that another document has a
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,6 +27,19 @@ def unpacked(data: bytes) -> np.ndarray:
     return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
 
 
+def by_part(keys: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each part that some of the keys belong to, with their places in order.
+
+    The keys are sorted by part once, so time and memory follow their number and not that of the parts.
+    """
+    part = (keys % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    part = part[order]
+    starts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]])) if len(part) else np.zeros(0, np.int64)
+    for start, end in zip(starts, np.append(starts[1:], len(part))):
+        yield int(part[start]), order[start:end]
+
+
 def _distinct(texts: list, ids: np.ndarray, features: Callable) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct features of a block, ascending, with the smallest and largest id that has each."""
     keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
@@ -51,11 +64,10 @@ def shared_homes(dealt: DataFrame, features: Callable, blocks: int) -> DataFrame
 
     def ask(block: pd.DataFrame) -> pd.DataFrame:
         keys, low, high = _distinct(block["text"].tolist(), block["own"].to_numpy(), features)
-        part, out = keys % np.uint64(blocks), []
-        for p in np.unique(part):
-            own = part == p
+        out = []
+        for part, own in by_part(keys, blocks):
             steps = np.diff(keys[own], prepend=np.uint64(0))
-            out.append((block["block"].iloc[0], int(p), packed(steps), packed(low[own]), packed(high[own] - low[own])))
+            out.append((block["block"].iloc[0], part, packed(steps), packed(low[own]), packed(high[own] - low[own])))
         return pd.DataFrame(out, columns=["block", "part", "keys", "low", "spread"])
 
     def answer(asked: pd.DataFrame) -> pd.DataFrame:
@@ -83,7 +95,7 @@ def shared_homes(dealt: DataFrame, features: Callable, blocks: int) -> DataFrame
 def answered_homes(features: list[np.ndarray], answered: pd.DataFrame, blocks: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct features of a block's documents, ascending, and their homes; -1 for a feature of one document alone."""
     keys = np.unique(np.concatenate([np.unique(f) for f in features]))
-    part, home = keys % np.uint64(blocks), np.zeros(len(keys), np.int64)
-    for p, data in zip(answered["part"], answered["homes"]):
-        home[part == p] = unpacked(data).astype(np.int64)
+    home, answers = np.zeros(len(keys), np.int64), dict(zip(answered["part"], answered["homes"]))
+    for part, own in by_part(keys, blocks):
+        home[own] = unpacked(answers[part]).astype(np.int64)
     return keys, home - 1
