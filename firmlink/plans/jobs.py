@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlink.model import profit as M
+from firmlink.model.backtest import backtest, company_months
 from firmlink.operators import daily as D
 from firmlink.operators import harmonize as H
 from firmlink.operators import registry as R
@@ -303,6 +304,18 @@ def batch_model_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.auc_table(M.score(model, split.where(F.col("split") == "test")))
 
 
+def profit_model_backtest(spark: SparkSession, tables_dir: str, models: str | None = None, runs: str | None = None) -> DataFrame:
+    """For each month, how well a profit model of all earlier months' companies tells that month's apart.
+
+    Models and run table go to a fresh folder unless the caller names them.
+    """
+    folder = fresh_dir(spark, "backtest")
+    sup, fin = feeds(spark, tables_dir)
+    linkage = link(sup, fin)
+    registry = H.harmonize(sup, fin, linkage)
+    return backtest(registry, company_months(sup, fin, linkage), models or f"{folder}/models", runs or f"{folder}/runs")
+
+
 # Jobs --------------------------------------------------------------------------
 
 
