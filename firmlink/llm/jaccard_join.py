@@ -83,7 +83,7 @@ def near_groups(
 
     Returns ``id``, ``text_hash``, ``class_id`` (the smallest id of the documents that links connect with it),
     ``n_links`` (other documents at or above the similarity, copies included) and ``kept``, true for the
-    row that stands for its group. A null text counts as empty; empty texts are copies of each other. Rows with a
+    one row that stands for its group. A null text counts as empty; empty texts are copies of each other. Rows with a
     null id take part, and ``class_id`` is null only where all ids of a group are.
     """
     bands = bands_for(similarity, recall)
@@ -101,18 +101,20 @@ def near_groups(
             batch["bands"] = [band_hashes(s, bands).astype(np.int64) if len(s) else [] for s in sets]
             yield batch
 
-    signed = materialize(
-        texts.mapInPandas(sign, "id long, text_hash long, set_key binary, size long, bands array<long>"), "signatures"
-    )
+    signed = texts.mapInPandas(sign, "id long, text_hash long, set_key binary, size long, bands array<long>")
+    # Tells rows of the same id and text apart.
+    signed = materialize(signed.withColumn("row", F.monotonically_increasing_id()), "signatures")
+    order = F.struct(F.col("id").isNull().alias("no_id"), "id", "text_hash", "row")
     nodes = materialize(
         signed.groupBy("set_key")
         .agg(
-            F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "text_hash")).alias("first"),
+            F.min(order).alias("first"),
             F.count(F.lit(1)).alias("copies"),
             F.first("size").alias("size"),
             F.first("bands").alias("bands"),
         )
-        .select("set_key", "first.id", "first.text_hash", "copies", "size", "bands", F.monotonically_increasing_id().alias("node")),
+        .select("set_key", "first.id", "first.text_hash", "first.row", "copies", "size", "bands")
+        .withColumn("node", F.monotonically_increasing_id()),
         "nodes",
     )
     buckets = nodes.select("node", F.explode("bands").alias("band"))
@@ -132,25 +134,24 @@ def near_groups(
         )
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))
     classed = (
-        nodes.select("set_key", "node", "id", "text_hash", "copies")
+        nodes.select("set_key", "node", "id", "text_hash", "row", "copies")
         .join(whole, "node", "left")
         .join(counts, "node", "left")
         .withColumn("class", F.coalesce("class", "node"))
     )
-    order = F.struct(F.col("id").isNull().alias("no_id"), "id", "text_hash")
     first = classed.groupBy("class").agg(F.min(order).alias("first"))
     classed = classed.join(first, "class").select(
         "set_key", "first", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
     )
     return (
-        signed.select("id", "text_hash", "set_key")
+        signed.select("id", "text_hash", "row", "set_key")
         .join(classed, "set_key")
         .select(
             "id",
             "text_hash",
             F.col("first.id").alias("class_id"),
             "n_links",
-            (F.col("id").eqNullSafe(F.col("first.id")) & (F.col("text_hash") == F.col("first.text_hash"))).alias("kept"),
+            (F.col("row") == F.col("first.row")).alias("kept"),
         )
     )
 

@@ -56,6 +56,9 @@ def test_groups_match_all_pairs(frame, prose):
     rows = made_up(prose)
     found = J.near_groups(frame(rows))
     assert answer(found) == plain(rows)
+    # One row stands for each group, also where the same id and text come twice.
+    kept = [r["class_id"] for r in found.where("kept").collect()]
+    assert sorted(kept) == sorted({r["class_id"] for r in found.collect()})
 
 
 def test_components_cut_into_blocks(frame, prose, monkeypatch):
