@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pandas as pd
 
+from firmlink.functions import ratio
 from firmlink.operators import similarity
-from firmlink.operators.similarity import MatchSpec, self_similarity_join, similarity_join
+from firmlink.operators.similarity import MatchSpec, best_matches, self_similarity_join, similarity_join
 
 from brute import all_pairs
 
@@ -54,3 +56,30 @@ def test_many_blocks_lose_and_repeat_no_pair(spark, monkeypatch):
     got = [(r["pos_a"], r["pos_b"]) for r in self_similarity_join(frames[1]).collect()]
     assert len(got) == len(set(got))
     assert set(got) == {(a, b) for a, b in all_pairs(right, right, 0.85) if a < b}
+
+
+def test_records_with_an_equal_key_are_not_compared(spark, monkeypatch):
+    compared, pairs = [], similarity.key_pairs
+
+    def recorded(left, right, spec, **kwargs):
+        compared.extend(tuple(row) for row in left.select("name_key", "addr_key").distinct().collect())
+        return pairs(left, right, spec, **kwargs)
+
+    monkeypatch.setattr(similarity, "key_pairs", recorded)
+    schema = "pos long, name_key string, addr_key string"
+    left = spark.createDataFrame([(1, "calmar foods", "dun me"), (2, "calmar food", "dun me"), (3, "nixos rail", "")], schema)
+    right = spark.createDataFrame([(7, "calmar foods", "dun me"), (5, "calmar foods", "dun me"), (4, "calmar foodss", "dun me")], schema)
+    found = {r["l_pos"]: (r["r_pos"], r["score"]) for r in best_matches(left, right).collect()}
+    assert found == {1: (5, 1.0), 2: (5, 0.7 * 22 / 23 + 0.3)}
+    assert sorted(compared) == [("calmar food", "dun me"), ("nixos rail", "")]
+
+
+def test_long_names_are_compared_in_bulk(monkeypatch):
+    rng = random.Random(5)
+    names = ["".join(rng.choices("abcdeé ", k=size)) for size in (0, 1, 63, 64, 65, 127, 128, 129, 300, 620)]
+    i, j = np.divmod(np.arange(len(names) ** 2), len(names))
+    expected = [ratio.lcs_length(names[a], names[b]) for a, b in zip(i, j)]
+    one_by_one = []
+    monkeypatch.setattr(ratio, "lcs_length", lambda a, b: one_by_one.append((a, b)))
+    assert ratio.lcs_lengths(names, names, i, j).tolist() == expected
+    assert not one_by_one
