@@ -25,8 +25,10 @@ from firmlink.operators.registry import KEY, check_unique, repeating_batches
 from firmlink.session import materialize
 
 BUCKETS = 10
-#: So many batches of a backlog become valid together.
+#: At least so many batches of a backlog become valid together.
 BATCHES_PER_RUN = 64
+#: They also hold at least this share of the registry's or the backlog's rows, whichever are more.
+SHARE_PER_RUN = 1 / 8
 ROWS_PER_FILE = 5_000_000
 
 _BUCKET = T.StructType().add("bucket", "integer").add("path", "string").add("rows", "long")
@@ -153,9 +155,12 @@ class LastingRegistry:
     def apply_batches(self, rows: DataFrame, batch: str, at_once: int = BATCHES_PER_RUN) -> None:
         """Upsert the batches in ``rows`` in ascending order of the column ``batch``, from the first unfinished one.
 
-        A batch that holds an id more than once is refused whole: its rows go to :meth:`quarantined`. Of up to ``at_once`` batches the
+        A batch that holds an id more than once is refused whole: its rows go to :meth:`quarantined`. Of ``at_once`` batches the
         last row of each id is kept, as if they came one by one, and they become valid together. The run is named after the last of
         them, which is where the next call goes on.
+
+        Every run writes most of the registry and reads the backlog, so a run takes more batches while they are small beside these:
+        what a backlog costs grows with its rows, not with its rows times its batches.
         """
         kind = rows.schema[batch].dataType
         done = self.runs().where(F.col("run").startswith(f"{batch}=")).select(
@@ -163,9 +168,15 @@ class LastingRegistry:
         )
         done = done.first()["done"]
         pending = rows if done is None else rows.where(F.col(batch) > F.lit(done))
-        batches = [r[0] for r in pending.select(batch).distinct().orderBy(batch).collect()]  # a value for each batch
-        for i in range(0, len(batches), at_once):
-            first, last = batches[i], batches[min(i + at_once, len(batches)) - 1]
+        batches = pending.where(F.col(batch).isNotNull()).groupBy(batch).count().orderBy(batch).collect()  # a row for each batch
+        backlog, end = sum(n for _, n in batches), 0
+        while end < len(batches):
+            least = SHARE_PER_RUN * max(backlog, self.last()["registry_rows"] or 0)
+            start, held = end, 0
+            while end < len(batches) and (end - start < at_once or held < least):
+                held += batches[end][1]
+                end += 1
+            first, last = batches[start][0], batches[end - 1][0]
             some = pending.where(F.col(batch).between(F.lit(first), F.lit(last)))
             refused = repeating_batches(some, batch)
             quarantine = f"{self.root}/refused-{uuid.uuid4().hex}"

@@ -97,6 +97,16 @@ def test_batches_go_on_after_a_stop(spark, registry, monkeypatch):
     assert sorted(tuple(r) for r in got) == refused and refused
 
 
+def test_many_small_batches_take_few_runs(spark, registry):
+    start = {i: f"old {i}" for i in range(400)}
+    registry.create_if_absent(companies(spark, start.items()))
+    rows = [(b * 7 % 500, f"new {b}", b) for b in range(120)] + [(3, "twice", 50), (3, "again", 50)]
+    registry.apply_batches(companies(spark, rows, "batch_id long"), "batch_id", at_once=10)
+    assert registry.runs().count() == 4  # the first one, and three of at least 50 rows or what is left
+    want, refused = plain_replay(start, rows)
+    assert names(registry.table()) == want and registry.quarantined().count() == len(refused) == 3
+
+
 def test_versions_equal_a_replay_up_to_any_batch(spark):
     start = {i: f"old {i}" for i in range(5)}
     rows = batches_of(2)
