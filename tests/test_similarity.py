@@ -83,3 +83,13 @@ def test_long_names_are_compared_in_bulk(monkeypatch):
     monkeypatch.setattr(ratio, "lcs_length", lambda a, b: one_by_one.append((a, b)))
     assert ratio.lcs_lengths(names, names, i, j).tolist() == expected
     assert not one_by_one
+
+
+def test_only_the_best_pairs_leave_the_comparison(spark):
+    schema = "name_key string, addr_key string"
+    left = spark.createDataFrame([("calmar foods north", "dun me"), ("nixos rail", "")], schema)
+    near = [f"calmar foods nort{c}" for c in "abcd"] + [f"calmar foods nor{c}{c}" for c in "xyz"]
+    right = spark.createDataFrame([(name, "dun me") for name in near], schema)
+    assert similarity.key_pairs(left, right, MatchSpec()).count() == len(near)
+    best = similarity.key_pairs(left, right, MatchSpec(), best=True).collect()
+    assert sorted(r["r_name"] for r in best) == near[:4]  # equal scores stay: the lowest position decides later
