@@ -4,9 +4,8 @@ Every period is linked and harmonized on its own rows alone (rows belong to
 their ``batch_day`` whatever their arrival time), with company ids restarting
 at 1 each time. All periods are computed in one distributed pass rather than one job each:
 
-* the similarity score depends only on the cleaned name and simplified
-  address, so the qualifying key pairs are found once over all keys
-  and a financial record then picks its best supply record of the same period;
+* one join compares the records of all periods, each only with those of its own
+  period;
 * ids are ranks inside a period, taken from one global rank in (period, position)
   order minus the period's first rank.
 

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from firmlink.functions import ratio
 from firmlink.operators import similarity
@@ -93,3 +94,29 @@ def test_only_the_best_pairs_leave_the_comparison(spark):
     assert similarity.key_pairs(left, right, MatchSpec()).count() == len(near)
     best = similarity.key_pairs(left, right, MatchSpec(), best=True).collect()
     assert sorted(r["r_name"] for r in best) == near[:4]  # equal scores stay: the lowest position decides later
+
+
+def test_keys_without_an_address_are_not_sent_to_others(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "LEAST_KEYS", 20)
+    monkeypatch.setattr(similarity, "BLOCKS", 1000)
+    sent, dealt = [], similarity._dealt
+
+    def recorded(*args):
+        sent.append(dealt(*args))
+        return sent[-1]
+
+    monkeypatch.setattr(similarity, "_dealt", recorded)
+    schema = "pos long, name_key string, addr_key string"
+    left = spark.createDataFrame([(i, f"calmar foods {i}", "" if i < 60 else f"dun {i}") for i in range(100)], schema)
+    right = spark.createDataFrame([(i, f"nixos rail {i}", "" if i < 10 else f"dun {i}") for i in range(100)], schema)
+    assert similarity_join(left, right).count() == 0
+    copies = [{(r["addr"] == "", r["n"]) for r in side.groupBy("name", "addr").agg(F.count("*").alias("n")).collect()} for side in sent]
+    assert copies == [{(True, 1), (False, 5)}, {(True, 3), (False, 2)}]
+
+
+def test_only_keys_of_one_group_are_compared(spark):
+    schema = "day string, name_key string, addr_key string"
+    left = spark.createDataFrame([("mon", "calmar foods", "dun me"), ("tue", "calmar foods", "dun me"), ("wed", "nixos rail", "")], schema)
+    right = spark.createDataFrame([("mon", "calmar food", "dun me"), ("tue", "calmar foodss", "dun me"), ("mon", "nixos rail", "")], schema)
+    found = similarity.key_pairs(left, right, MatchSpec(), by=["day"]).select("day", "r_name").collect()
+    assert sorted(map(tuple, found)) == [("mon", "calmar food"), ("tue", "calmar foodss")]
